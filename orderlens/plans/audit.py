@@ -40,23 +40,23 @@ def ship_days() -> Column:
     return F.datediff(parse_mdy("ship_date"), parse_mdy("order_date"))
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return order_rows(spark, folder)
+def _raw(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
+    return raw if raw is not None else order_rows(spark, folder)
 
 
 # --- uniqueness and duplicates -------------------------------------------------------
 
-def duplicate_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_row_ids(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Row IDs on more than one raw row, with their count ``c``."""
-    return duplicate_keys(_raw(spark, folder), ["row_id"])
+    return duplicate_keys(_raw(spark, folder, raw), ["row_id"])
 
 
 DUPLICATE_ROW_IDS_SQL = "SELECT row_id, count(*) AS c FROM order_rows GROUP BY row_id HAVING count(*) > 1"
 
 
-def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_order_lines(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Order and product pairs on more than one raw row: split lines."""
-    return duplicate_keys(_raw(spark, folder), ["order_id", "product_id"])
+    return duplicate_keys(_raw(spark, folder, raw), ["order_id", "product_id"])
 
 
 DUPLICATE_ORDER_LINES_SQL = (
@@ -64,9 +64,9 @@ DUPLICATE_ORDER_LINES_SQL = (
 )
 
 
-def duplicate_line_rows(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_line_rows(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Every raw row whose (non-NULL) order and product pair repeats."""
-    return duplicate_rows(_raw(spark, folder), ["order_id", "product_id"])
+    return duplicate_rows(_raw(spark, folder, raw), ["order_id", "product_id"])
 
 
 DUPLICATE_LINE_ROWS_SQL = f"""
@@ -78,9 +78,9 @@ JOIN (SELECT order_id, product_id FROM order_rows
 """
 
 
-def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def exact_duplicates(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Number of distinct full rows (all 21 columns) that occur more than once."""
-    return exact_duplicate_groups(_raw(spark, folder))
+    return exact_duplicate_groups(_raw(spark, folder, raw))
 
 
 EXACT_DUPLICATES_SQL = f"""
@@ -98,9 +98,9 @@ NULL_COLUMNS = {
 }
 
 
-def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+def null_counts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """NULL counts of the twelve key raw columns, in one scan."""
-    return null_count_row(_raw(spark, folder), NULL_COLUMNS)
+    return null_count_row(_raw(spark, folder, raw), NULL_COLUMNS)
 
 
 NULL_COUNTS_SQL = "SELECT " + ", ".join(
@@ -108,9 +108,9 @@ NULL_COUNTS_SQL = "SELECT " + ", ".join(
 ) + " FROM order_rows"
 
 
-def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
+def category_spellings(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Raw spellings of each category, grouped by lower case (not trimmed)."""
-    v = spelling_variants(_raw(spark, folder), "category", F.lower(F.col("category")), "cat_key")
+    v = spelling_variants(_raw(spark, folder, raw), "category", F.lower(F.col("category")), "cat_key")
     return v.select("cat_key", "raw_variants", "rows_")
 
 
@@ -132,9 +132,9 @@ LABEL_COLUMNS = {
 }
 
 
-def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def label_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Labels differing only in case or outer spaces, across ten text columns, in one scan."""
-    return label_conflict_groups(_raw(spark, folder), LABEL_COLUMNS)
+    return label_conflict_groups(_raw(spark, folder, raw), LABEL_COLUMNS)
 
 
 LABEL_CONFLICTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
@@ -145,18 +145,18 @@ LABEL_CONFLICTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
 ) + ") WHERE variant_count > 1"
 
 
-def category_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def category_pairs(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Row count per (category, sub_category) pair as written."""
-    return frequencies(_raw(spark, folder), ["category", "sub_category"])
+    return frequencies(_raw(spark, folder, raw), ["category", "sub_category"])
 
 
 CATEGORY_PAIRS_SQL = "SELECT category, sub_category, count(*) AS c FROM order_rows GROUP BY category, sub_category"
 
 # --- dates ---------------------------------------------------------------------------
 
-def ship_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
+def ship_delay_stats(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Rows shipped before ordered, and the minimum, mean and maximum shipping delay."""
-    raw = _raw(spark, folder).select(ship_days().alias("days"))
+    raw = _raw(spark, folder, raw).select(ship_days().alias("days"))
     return raw.agg(
         F.count_if(F.col("days") < 0).alias("ship_before_order"),
         F.min("days").alias("min_ship_days"),
@@ -172,18 +172,18 @@ FROM (SELECT {DAYS} AS days FROM order_rows)
 """
 
 
-def ship_delay_outliers(spark: SparkSession, folder: str, low: int = 0, high: int = 30) -> DataFrame:
+def ship_delay_outliers(spark: SparkSession, folder: str, low: int = 0, high: int = 30, raw: DataFrame | None = None) -> DataFrame:
     """Raw rows shipped before they were ordered or more than ``high`` days after."""
     days = ship_days()
-    return _raw(spark, folder).where((days < low) | (days > high))
+    return _raw(spark, folder, raw).where((days < low) | (days > high))
 
 
 SHIP_DELAY_OUTLIERS_SQL = f"SELECT {RAW_COLS_SQL} FROM order_rows WHERE {DAYS} < 0 OR {DAYS} > 30"
 
 
-def date_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def date_coverage(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """First and last order date and the number of distinct order months."""
-    d = _raw(spark, folder).select(parse_mdy("order_date").alias("d"))
+    d = _raw(spark, folder, raw).select(parse_mdy("order_date").alias("d"))
     return d.agg(
         F.min("d").alias("first_order"),
         F.max("d").alias("last_order"),
@@ -197,9 +197,9 @@ FROM (SELECT {OD} AS d FROM order_rows)
 """
 
 
-def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_volume(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Rows and sales per order month (``yyyy-MM``); unparsable dates form a NULL month."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, raw)
     return raw.groupBy(year_month(parse_mdy("order_date")).alias("order_month")).agg(
         F.count(F.lit(1)).alias("rows_"),
         money2(F.sum(amount4("sales"))).cast("decimal(23,2)").alias("sales"),
@@ -214,9 +214,9 @@ FROM order_rows GROUP BY 1
 
 # --- numbers -------------------------------------------------------------------------
 
-def numeric_sanity(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_sanity(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Counts of impossible or suspicious numbers and the range of discounts."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, raw)
     d = F.col("discount")
     out = rule_counts(
         raw,
@@ -249,9 +249,9 @@ FROM order_rows
 """
 
 
-def sales_sigma_outliers(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
+def sales_sigma_outliers(spark: SparkSession, folder: str, k: float = 3.0, raw: DataFrame | None = None) -> DataFrame:
     """Raw rows whose sales lie more than ``k`` sample standard deviations from the mean."""
-    return sigma_outliers(_raw(spark, folder), "sales", k)
+    return sigma_outliers(_raw(spark, folder, raw), "sales", k)
 
 
 SIGMA_OUTLIERS_SQL = f"""
@@ -261,9 +261,9 @@ WHERE o.sales > s.mu + 3 * s.sigma OR o.sales < s.mu - 3 * s.sigma
 """
 
 
-def context_outliers(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
+def context_outliers(spark: SparkSession, folder: str, k: float = 3.0, raw: DataFrame | None = None) -> DataFrame:
     """Raw rows whose sales lie more than ``k`` sample deviations from their sub-category's mean."""
-    return sigma_outliers(_raw(spark, folder), "sales", k, by=["sub_category"])
+    return sigma_outliers(_raw(spark, folder, raw), "sales", k, by=["sub_category"])
 
 
 CONTEXT_OUTLIERS_SQL = f"""
@@ -275,9 +275,9 @@ WHERE o.sales > s.mu + 3 * s.sigma OR o.sales < s.mu - 3 * s.sigma
 
 # --- geography -----------------------------------------------------------------------
 
-def state_region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def state_region_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """States that appear in more than one region."""
-    return dependency_violations(_raw(spark, folder), ["state"], {"region_count": "region"})
+    return dependency_violations(_raw(spark, folder, raw), ["state"], {"region_count": "region"})
 
 
 STATE_REGION_CONFLICTS_SQL = (
@@ -285,17 +285,17 @@ STATE_REGION_CONFLICTS_SQL = (
 )
 
 
-def state_region_counts(spark: SparkSession, folder: str) -> DataFrame:
+def state_region_counts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Row count per (state, region) pair."""
-    return frequencies(_raw(spark, folder), ["state", "region"])
+    return frequencies(_raw(spark, folder, raw), ["state", "region"])
 
 
 STATE_REGION_COUNTS_SQL = "SELECT state, region, count(*) AS c FROM order_rows GROUP BY state, region"
 
 
-def city_region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def city_region_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """(state, city) pairs that appear in more than one region."""
-    return dependency_violations(_raw(spark, folder), ["state", "city"], {"region_count": "region"})
+    return dependency_violations(_raw(spark, folder, raw), ["state", "city"], {"region_count": "region"})
 
 
 CITY_REGION_CONFLICTS_SQL = (
@@ -308,11 +308,11 @@ def _postal() -> Column:
     return postal_text("postal_code")
 
 
-def postal_format(spark: SparkSession, folder: str) -> DataFrame:
+def postal_format(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Missing (NULL or blank) and malformed postal codes, tested untrimmed."""
     p = _postal()
     return rule_counts(
-        _raw(spark, folder),
+        _raw(spark, folder, raw),
         {
             "blank_postal": p.isNull() | (F.trim(p) == ""),
             "invalid_format": p.isNotNull() & ~p.rlike(POSTAL_PATTERN),
@@ -331,11 +331,11 @@ FROM order_rows
 """
 
 
-def postal_lengths(spark: SparkSession, folder: str) -> DataFrame:
+def postal_lengths(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Histogram of trimmed postal-code lengths in bytes, skipping NULL and blank codes."""
     t = F.trim(_postal())
     return (
-        _raw(spark, folder)
+        _raw(spark, folder, raw)
         .where(t.isNotNull() & (t != ""))
         .groupBy(F.octet_length(t).alias("zip_len"))
         .agg(F.count(F.lit(1)).alias("rows_"))
@@ -348,11 +348,11 @@ FROM order_rows WHERE postal_code IS NOT NULL AND trim({_DUCK_POSTAL}) <> '' GRO
 """
 
 
-def invalid_postal_samples(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+def invalid_postal_samples(spark: SparkSession, folder: str, limit: int = 50, raw: DataFrame | None = None) -> DataFrame:
     """The ``limit`` smallest distinct malformed postal codes, in byte order."""
     p = _postal()
     return (
-        _raw(spark, folder)
+        _raw(spark, folder, raw)
         .select(p.alias("postal_code"))
         .where(F.col("postal_code").isNotNull() & (F.trim("postal_code") != "") & ~F.col("postal_code").rlike(POSTAL_PATTERN))
         .distinct()
@@ -368,9 +368,9 @@ ORDER BY 1 LIMIT 50
 """
 
 
-def postal_geo_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def postal_geo_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Postal codes that map to more than one state or region."""
-    raw = _raw(spark, folder).where(F.col("postal_code").isNotNull())
+    raw = _raw(spark, folder, raw).where(F.col("postal_code").isNotNull())
     return dependency_violations(raw, ["postal_code"], {"states": "state", "regions": "region"})
 
 
@@ -386,13 +386,14 @@ def _rest_ascending(first: list[str], columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns if c not in first]
 
 
-def high_discount_high_margin(spark: SparkSession, folder: str, limit: int = 200) -> DataFrame:
+def high_discount_high_margin(spark: SparkSession, folder: str, limit: int | None = 200, raw: DataFrame | None = None) -> DataFrame:
     """Lines with discount >= 0.5 and line margin >= 0.3: suspicious combinations (top-k)."""
-    raw = _raw(spark, folder).withColumn("margin", line_margin())
+    raw = _raw(spark, folder, raw).withColumn("margin", line_margin())
     hits = raw.where((F.col("sales") > 0) & (F.col("discount") >= 0.5) & (F.col("margin") >= 0.3))
     order = [F.col("discount").desc(), F.col("margin").desc(), F.col("row_id").asc_nulls_last()]
     order += _rest_ascending(["discount", "margin", "row_id"], RAW_COLUMNS)
-    return hits.orderBy(*order).limit(limit)
+    # with no cap the rows are returned unsorted: a full sort would buy nothing
+    return hits.orderBy(*order).limit(limit) if limit is not None else hits
 
 
 HIGH_DISCOUNT_HIGH_MARGIN_SQL = f"""
@@ -404,9 +405,9 @@ LIMIT 200
 """
 
 
-def discount_bins(spark: SparkSession, folder: str) -> DataFrame:
+def discount_bins(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Profitability of lines with positive sales by discount rounded to the nearest tenth."""
-    raw = _raw(spark, folder).where(F.col("sales") > 0)
+    raw = _raw(spark, folder, raw).where(F.col("sales") > 0)
     return raw.groupBy((F.bround(F.col("discount") * 10, 0) / 10).alias("discount_bin")).agg(
         F.count(F.lit(1)).alias("rows_"),
         F.round(F.avg(line_margin()), 3).alias("avg_margin"),
@@ -424,11 +425,11 @@ FROM order_rows WHERE sales > 0 GROUP BY 1
 """
 
 
-def margin_range(spark: SparkSession, folder: str) -> DataFrame:
+def margin_range(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Lines with non-positive sales, or a line margin above 100% or below -100%."""
     m = line_margin()
     return rule_counts(
-        _raw(spark, folder),
+        _raw(spark, folder, raw),
         {
             "nonpositive_sales_rows": F.col("sales") <= 0,
             "margin_gt_100pct_rows": m > 1,
@@ -450,13 +451,14 @@ WORST_MARGIN_COLUMNS = [
 ]
 
 
-def worst_margins(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+def worst_margins(spark: SparkSession, folder: str, limit: int | None = 50, raw: DataFrame | None = None) -> DataFrame:
     """The ``limit`` lines with the most negative margin below -100% (top-k)."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, raw)
     hits = raw.where((F.col("sales") > 0) & (line_margin() < -1)).withColumn("margin", F.round(line_margin(), 3))
     order = [F.col("margin").asc(), F.col("row_id").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in WORST_MARGIN_COLUMNS]
-    return hits.orderBy(*order).limit(limit).select(*WORST_MARGIN_COLUMNS, "margin")
+    picked = hits.orderBy(*order).limit(limit) if limit is not None else hits
+    return picked.select(*WORST_MARGIN_COLUMNS, "margin")
 
 
 WORST_MARGINS_SQL = f"""
@@ -479,9 +481,9 @@ def discount_band(d: Column) -> Column:
     )
 
 
-def discount_bands(spark: SparkSession, folder: str) -> DataFrame:
+def discount_bands(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Mean line margin of lines with positive sales per discount band."""
-    raw = _raw(spark, folder).where(F.col("sales") > 0)
+    raw = _raw(spark, folder, raw).where(F.col("sales") > 0)
     return raw.groupBy(discount_band(F.col("discount")).alias("discount_band")).agg(
         F.count(F.lit(1)).alias("rows_"), F.round(F.avg(line_margin()), 3).alias("avg_margin")
     )
@@ -495,9 +497,9 @@ FROM order_rows WHERE sales > 0 GROUP BY 1
 """
 
 
-def ship_mode_delays(spark: SparkSession, folder: str) -> DataFrame:
+def ship_mode_delays(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Shipping delay statistics per ship mode as written."""
-    raw = _raw(spark, folder).select("ship_mode", ship_days().alias("days"))
+    raw = _raw(spark, folder, raw).select("ship_mode", ship_days().alias("days"))
     return raw.groupBy("ship_mode").agg(
         F.count(F.lit(1)).alias("rows_"),
         F.min("days").alias("min_days"),
@@ -513,9 +515,9 @@ FROM (SELECT ship_mode, {DAYS} AS days FROM order_rows) GROUP BY ship_mode
 
 # --- identity across rows ------------------------------------------------------------
 
-def order_date_span(spark: SparkSession, folder: str, max_days: int = 1) -> DataFrame:
+def order_date_span(spark: SparkSession, folder: str, max_days: int = 1, raw: DataFrame | None = None) -> DataFrame:
     """Orders whose lines carry order dates more than ``max_days`` apart."""
-    raw = _raw(spark, folder).select("order_id", parse_mdy("order_date").alias("d"))
+    raw = _raw(spark, folder, raw).select("order_id", parse_mdy("order_date").alias("d"))
     return (
         raw.groupBy("order_id")
         .agg(F.min("d").alias("min_order_dt"), F.max("d").alias("max_order_dt"), F.count(F.lit(1)).alias("line_count"))
@@ -533,10 +535,10 @@ HAVING date_diff('day', min(d), max(d)) > 1
 """
 
 
-def order_geo_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def order_geo_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Orders whose lines name more than one region, state or city."""
     return dependency_violations(
-        _raw(spark, folder), ["order_id"], {"regions": "region", "states": "state", "cities": "city"}
+        _raw(spark, folder, raw), ["order_id"], {"regions": "region", "states": "state", "cities": "city"}
     )
 
 
@@ -547,10 +549,10 @@ HAVING count(DISTINCT region) > 1 OR count(DISTINCT state) > 1 OR count(DISTINCT
 """
 
 
-def order_customer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def order_customer_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Orders whose lines name more than one customer ID or customer name."""
     return dependency_violations(
-        _raw(spark, folder), ["order_id"],
+        _raw(spark, folder, raw), ["order_id"],
         {"distinct_customers": "customer_id", "distinct_names": "customer_name"},
     )
 
@@ -562,10 +564,10 @@ HAVING count(DISTINCT customer_id) > 1 OR count(DISTINCT customer_name) > 1
 """
 
 
-def product_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def product_id_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Product IDs with more than one name, listing the names."""
     return dependency_violations(
-        _raw(spark, folder), ["product_id"], {"name_variants": "product_name"}, {"variants": "product_name"}
+        _raw(spark, folder, raw), ["product_id"], {"name_variants": "product_name"}, {"variants": "product_name"}
     )
 
 
@@ -575,10 +577,10 @@ FROM order_rows GROUP BY product_id HAVING count(DISTINCT product_name) > 1
 """
 
 
-def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def product_name_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Product names used by more than one product ID, listing the IDs."""
     return dependency_violations(
-        _raw(spark, folder), ["product_name"], {"id_variants": "product_id"}, {"ids": "product_id"}
+        _raw(spark, folder, raw), ["product_name"], {"id_variants": "product_id"}, {"ids": "product_id"}
     )
 
 
@@ -588,9 +590,9 @@ FROM order_rows GROUP BY product_name HAVING count(DISTINCT product_id) > 1
 """
 
 
-def product_name_support(spark: SparkSession, folder: str) -> DataFrame:
+def product_name_support(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """For product IDs with several names, the raw rows carrying each name."""
-    raw = _raw(spark, folder).where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
+    raw = _raw(spark, folder, raw).where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
     pairs = frequencies(raw, ["product_id", "product_name"], "row_count")
     conflicted = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("_names")).where(F.col("_names") > 1)
     return pairs.join(conflicted.select("product_id"), "product_id", "left_semi")
@@ -622,9 +624,9 @@ def _crosstab_rules(years: list[int]) -> dict[str, Column]:
     return rules
 
 
-def product_conflict_crosstab(spark: SparkSession, folder: str, years: list[int] | None = None) -> DataFrame:
+def product_conflict_crosstab(spark: SparkSession, folder: str, years: list[int] | None = None, raw: DataFrame | None = None) -> DataFrame:
     """For names used by several IDs, each ID's rows by region, year, ship mode and discount."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, raw)
     multi = (
         raw.where(F.col("product_name").isNotNull())
         .groupBy("product_name")
@@ -661,9 +663,9 @@ GROUP BY product_name, product_id
 PRODUCT_CONFLICT_CROSSTAB_SQL = _crosstab_sql()
 
 
-def product_segments(spark: SparkSession, folder: str) -> DataFrame:
+def product_segments(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Products sold to more than one customer segment (informational)."""
-    raw = _raw(spark, folder).where(F.col("product_id").isNotNull())
+    raw = _raw(spark, folder, raw).where(F.col("product_id").isNotNull())
     return dependency_violations(raw, ["product_id"], {"segments": "segment"})
 
 

@@ -19,47 +19,52 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 4)
-    if isinstance(v, int):
+        return "nan" if math.isnan(v) else v
+    if isinstance(v, (decimal.Decimal, int)):
         return float(v)
-    if isinstance(v, dt.datetime):
-        return v.isoformat()
-    if isinstance(v, dt.date):
+    if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     return v
 
 
-def rows_of(records, columns, digits: int = 6):
-    return Counter(tuple(_norm(r[c], digits) for c in columns) for r in records)
+def _sort_key(row):
+    # floats sort by a coarse rounding so near-equal values from the two engines line up
+    return tuple(
+        (0, "") if v is None else (1, round(v, 2)) if isinstance(v, float) else (2, str(v)) for v in row
+    )
+
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
-def compare(spark_df, con, sql: str, columns: list[str] | None = None, digits: int = 6):
-    """Return (ok, message). Rows compare as multisets over ``columns``."""
+
+def compare(spark_df, con, sql: str, columns: list[str] | None = None, rel: float = 1e-6):
+    """Return (ok, message). Rows compare as multisets over ``columns``; floats within ``rel``."""
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    expected_rows = [dict(zip(names, r)) for r in cur.fetchall()]
-    got_rows = [r.asDict() for r in spark_df.collect()]
+    expected = [dict(zip(names, r)) for r in cur.fetchall()]
+    got = [r.asDict() for r in spark_df.collect()]
     cols = columns or names
     missing = [c for c in cols if c not in spark_df.columns]
     if missing:
         return False, f"columns missing from Spark result: {missing}"
-    exp = rows_of(expected_rows, cols, digits)
-    got = rows_of(got_rows, cols, digits)
-    if exp == got:
-        return True, f"{sum(got.values())} rows match"
-    only_exp = list((exp - got).elements())[:5]
-    only_got = list((got - exp).elements())[:5]
-    return False, (
-        f"expected {sum(exp.values())} rows, got {sum(got.values())}; "
-        f"only expected: {only_exp}; only got: {only_got}"
-    )
+    exp = sorted((tuple(_norm(r[c]) for c in cols) for r in expected), key=_sort_key)
+    act = sorted((tuple(_norm(r[c]) for c in cols) for r in got), key=_sort_key)
+    if len(exp) != len(act):
+        ce, ca = Counter(exp), Counter(act)
+        return False, (
+            f"expected {len(exp)} rows, got {len(act)}; only expected: {list((ce - ca).elements())[:5]}; "
+            f"only got: {list((ca - ce).elements())[:5]}"
+        )
+    for e, a in zip(exp, act):
+        if not all(_close(x, y, rel) for x, y in zip(e, a)):
+            return False, f"first difference: expected {e}, got {a}"
+    return True, f"{len(act)} rows match"
