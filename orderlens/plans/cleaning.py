@@ -175,11 +175,21 @@ class CleanBuild:
     canon_ids: DataFrame
 
 
-def build_clean(raw: DataFrame) -> CleanBuild:
-    """The whole build over raw lines (typed order rows or text rows from files)."""
-    names = canonical_names(raw)
-    ids = canonical_ids(raw)
-    merged = merge_lines(resolve_product_ids(normalize_lines(raw), ids), names)
+def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
+    """The whole build over raw lines: typed order rows and/or text rows from files.
+
+    With several sources, both canonical maps are voted over all of their lines and the
+    lines are merged together, exactly as if they were one table.
+    """
+    sources = [raw, *more]
+    votes = sources[0].select("product_id", "product_name")
+    lines = normalize_lines(sources[0])
+    for extra in sources[1:]:
+        votes = votes.unionByName(extra.select("product_id", "product_name"))
+        lines = lines.unionByName(normalize_lines(extra))
+    names = canonical_names(votes)
+    ids = canonical_ids(votes)
+    merged = merge_lines(resolve_product_ids(lines, ids), names)
     valid, rejected = enforce_contract(merged)
     return CleanBuild(with_clean_types(valid), rejected, names, ids)
 
