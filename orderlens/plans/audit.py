@@ -673,3 +673,32 @@ PRODUCT_SEGMENTS_SQL = """
 SELECT product_id, count(DISTINCT segment) AS segments FROM order_rows
 WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(DISTINCT segment) > 1
 """
+
+# --- structure -----------------------------------------------------------------------
+
+def preview(spark: SparkSession, folder: str, n: int = 10, raw: DataFrame | None = None) -> DataFrame:
+    """The first ``n`` raw rows in row-id order (then by every column), to eyeball the export."""
+    order = [F.col(c).asc_nulls_last() for c in RAW_COLUMNS]
+    return _raw(spark, folder, raw).orderBy(*order).limit(n)
+
+
+PREVIEW_SQL = f"SELECT * FROM order_rows ORDER BY {', '.join(c + ' ASC NULLS LAST' for c in RAW_COLUMNS)} LIMIT 10"
+
+
+def schema_of(df: DataFrame) -> DataFrame:
+    """One row per column: name and Spark SQL type, in column order."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
+def raw_schema(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
+    """Name and type of every raw column, as read."""
+    return schema_of(_raw(spark, folder, raw))
+
+
+def row_count(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
+    """Number of raw rows."""
+    return _raw(spark, folder, raw).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM order_rows"

@@ -445,3 +445,51 @@ SELECT t.grain, t.period_start, t.sales, t.profit, t.quantity, p.sales AS prior_
        p.quantity AS prior_quantity, {_g("t.sales", "p.sales")} AS sales_growth,
        {_g("t.profit", "p.profit")} AS profit_growth, {_g("t.quantity", "p.quantity")} AS quantity_growth
 FROM t LEFT JOIN t p ON p.grain = t.grain AND p.period_start = CAST(t.period_start - INTERVAL 12 MONTH AS DATE)""")
+
+
+def kpi_product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales, profit and quantity per product."""
+    return _clean(spark, folder).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
+        F.sum("quantity").alias("quantity"),
+    )
+
+
+KPI_PRODUCT_TOTALS_SQL = with_clean_ctes("""
+SELECT product_id, count(*) AS lines, sum(sales) AS sales, sum(profit) AS profit, sum(quantity) AS quantity
+FROM clean_lines GROUP BY product_id""")
+
+
+def kpi_profitability_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit per unit sold ("bang for buck") per category and sub-category."""
+    return _clean(spark, folder).groupBy("category", "sub_category").agg(
+        F.sum("quantity").alias("quantity"), F.sum("profit").alias("profit"),
+        ratio(F.sum("profit"), F.sum("quantity")).alias("profit_per_unit"),
+    )
+
+
+KPI_PROFITABILITY_INDEX_SQL = with_clean_ctes(f"""
+SELECT category, sub_category, sum(quantity) AS quantity, sum(profit) AS profit,
+       {_d("sum(profit)", "sum(quantity)")} AS profit_per_unit
+FROM clean_lines GROUP BY category, sub_category""")
+
+
+def kpi_shipping_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and mean, minimum and maximum shipping days per ship mode and over all lines."""
+    days = _clean(spark, folder).select("ship_mode", days_to_ship().alias("days"))
+    aggs = [
+        F.count(F.lit(1)).alias("lines"), F.avg("days").cast("double").alias("avg_ship_days"),
+        F.min("days").alias("min_ship_days"), F.max("days").alias("max_ship_days"),
+    ]
+    per_mode = days.groupBy("ship_mode").agg(*aggs).withColumn("scope", F.lit("ship_mode"))
+    overall = days.agg(*aggs).withColumn("ship_mode", F.lit(None).cast("string")).withColumn("scope", F.lit("all"))
+    cols = ["scope", "ship_mode", "lines", "avg_ship_days", "min_ship_days", "max_ship_days"]
+    return per_mode.select(*cols).unionByName(overall.select(*cols))
+
+
+KPI_SHIPPING_DAYS_SQL = with_clean_ctes("""
+, d AS (SELECT ship_mode, CAST(date_diff('day', order_date, ship_date) AS INTEGER) AS days FROM clean_lines)
+SELECT 'ship_mode' AS scope, ship_mode, count(*) AS lines, avg(days) AS avg_ship_days, min(days) AS min_ship_days,
+       max(days) AS max_ship_days FROM d GROUP BY ship_mode
+UNION ALL
+SELECT 'all', NULL, count(*), avg(days), min(days), max(days) FROM d""")

@@ -42,6 +42,8 @@ CHECKS = [
     (A.product_name_conflicts, A.PRODUCT_NAME_CONFLICTS_SQL),
     (A.product_conflict_crosstab, A.PRODUCT_CONFLICT_CROSSTAB_SQL),
     (A.product_segments, A.PRODUCT_SEGMENTS_SQL),
+    (A.preview, A.PREVIEW_SQL),
+    (A.row_count, A.ROW_COUNT_SQL),
 ]
 
 
@@ -51,3 +53,9 @@ def test_check_matches_reference_sql(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     ok, msg = compare(fn(spark, folder), duck(folder), sql)
     assert ok, msg
+
+
+def test_raw_schema_lists_21_columns(spark, small_dir):
+    rows = A.raw_schema(spark, small_dir).orderBy("position").collect()
+    assert [r.column_name for r in rows][:3] == ["row_id", "order_id", "order_date"]
+    assert len(rows) == 21

@@ -22,6 +22,9 @@ QUERIES = [
     (K.kpi_return_risk, K.KPI_RETURN_RISK_SQL),
     (K.kpi_contribution, K.KPI_CONTRIBUTION_SQL),
     (K.kpi_year_over_year, K.KPI_YEAR_OVER_YEAR_SQL),
+    (K.kpi_product_totals, K.KPI_PRODUCT_TOTALS_SQL),
+    (K.kpi_profitability_index, K.KPI_PROFITABILITY_INDEX_SQL),
+    (K.kpi_shipping_days, K.KPI_SHIPPING_DAYS_SQL),
 ]
 
 

@@ -80,3 +80,19 @@ def test_approx_quantiles_rank_error(spark, request, which):
             assert v in values
             assert sum(x <= v for x in values) >= (p - 0.01) * n
             assert sum(x >= v for x in values) >= (1 - p - 0.01) * n
+
+
+def test_clean_schema_matches_contract(spark, small_dir):
+    from orderlens.schema import CLEAN_CONTRACT
+
+    rows = {r.column_name: r for r in V.verify_schema(spark, small_dir).collect()}
+    assert len(rows) == 21
+    assert rows["order_id"].data_type == "varchar(30)" and rows["order_id"].max_length == 30
+    assert rows["sales"].data_type == "decimal(12,2)"
+    assert V.schema_differences(clean_build_for(spark, small_dir).clean) == 0
+    assert [r.name for r in CLEAN_CONTRACT] == clean_build_for(spark, small_dir).clean.columns
+
+
+def test_preview_is_first_ten_ids(spark, small_dir):
+    ids = [r.clean_id for r in V.verify_preview(spark, small_dir).collect()]
+    assert ids == list(range(1, 11))
