@@ -32,6 +32,7 @@ from orderlens.functions.dates import bad_mdy, parse_mdy
 from orderlens.operators.canonical import canonical_map
 from orderlens.operators.surrogate import add_surrogate_key
 from orderlens.schema import CLEAN_CONTRACT, CLEAN_COLUMNS, KEY_COLUMNS, clean_schema
+from orderlens.session import shared_dir
 from orderlens.sources.tables import order_rows
 
 AMOUNT_COLUMNS = ["sales", "quantity", "discount", "profit"]
@@ -138,9 +139,13 @@ def _failures(m: DataFrame) -> Column:
     return F.concat_ws("; ", *[F.when(cond, F.lit(msg)) for cond, msg in checks])
 
 
-def enforce_contract(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split merged groups into (valid rows in clean types, rejected groups with a reason)."""
-    checked = merged.withColumn("reason", _failures(merged))
+def with_reasons(merged: DataFrame) -> DataFrame:
+    """Merged groups with ``reason``: every rule the group breaks, empty when none."""
+    return merged.withColumn("reason", _failures(merged))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows in clean types, rejected groups with a reason) of checked groups."""
     valid = checked.where(F.col("reason") == "").select(
         *[F.col(c) for c in KEY_COLUMNS],
         "product_name", "order_date", "ship_date", "postal_code",
@@ -160,6 +165,11 @@ def enforce_contract(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def enforce_contract(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split merged groups into (valid rows in clean types, rejected groups with a reason)."""
+    return split_checked(with_reasons(merged))
+
+
 def with_clean_types(valid: DataFrame) -> DataFrame:
     """Number the rows and apply the contract's column order and field metadata."""
     keyed = add_surrogate_key(valid, ["order_date", *KEY_COLUMNS], name="clean_id")
@@ -190,7 +200,12 @@ def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
     names = canonical_names(votes)
     ids = canonical_ids(votes)
     merged = merge_lines(resolve_product_ids(lines, ids), names)
-    valid, rejected = enforce_contract(merged)
+    # One stage boundary: the checked groups are saved to the shared checkpoint folder, so
+    # the clean rows, the rejected groups and both halves of the numbering read them
+    # instead of each re-running the merge; it also cuts the lineage for recovery.
+    shared_dir(raw.sparkSession)
+    checked = with_reasons(merged).checkpoint(eager=True)
+    valid, rejected = split_checked(checked)
     return CleanBuild(with_clean_types(valid), rejected, names, ids)
 
 
@@ -208,7 +223,7 @@ def clean_build_for(spark: SparkSession, folder: str) -> CleanBuild:
     if build is None:
         raw = order_rows(spark, folder)
         b = build_clean(raw)
-        build = CleanBuild(b.clean.persist(), b.rejected.persist(), b.canon_names, b.canon_ids)
+        build = CleanBuild(b.clean.persist(), b.rejected, b.canon_names.persist(), b.canon_ids.persist())
         _BUILDS[key] = build
     return build
 
@@ -221,8 +236,8 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 def forget_builds() -> None:
     """Release cached builds (for long-lived sessions that re-read changed folders)."""
     for b in _BUILDS.values():
-        b.clean.unpersist()
-        b.rejected.unpersist()
+        for df in (b.clean, b.canon_names, b.canon_ids):
+            df.unpersist()
     _BUILDS.clear()
 
 

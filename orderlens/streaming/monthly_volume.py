@@ -2,22 +2,22 @@
 
 Per ``row_id`` only the latest delivered version counts: a correction sent in a later
 file replaces the earlier line, and a repeat delivery of a file line changes nothing.
-A stateful step keyed by ``row_id`` remembers the file lines it has seen and the version
-in force; whenever a newer version arrives it emits two deltas, one removing the old
-version from its month and one adding the new version to its own month. Deltas of each
-micro-batch are stored under that batch's number (replacing a replayed batch's), and the
-monthly table is their sum. Rows arriving any number of days late still count: nothing
-is dropped by event time.
+
+The state is kept by Spark itself, in a streaming aggregation keyed by ``row_id`` whose
+value is the short list of that row's copies, each stamped with the micro-batch that
+brought it (``current_timestamp()`` is fixed per micro-batch). In update mode a
+micro-batch emits only the rows that received copies; for each, the version in force
+before the batch (from earlier copies) and after it are compared, and the change is
+written as deltas per month: -1 line from the old month, +1 to the new one. Deltas of a
+micro-batch are stored under its number, replacing a replayed batch's, and the monthly
+table is their sum. Rows arriving any number of days late still count: nothing is
+dropped by event time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions.amounts import text_amount4
 from orderlens.functions.dates import parse_mdy, year_month
@@ -26,51 +26,57 @@ from orderlens.sources.feed import parse_records
 from orderlens.sources.writers import folder_slug
 from orderlens.streaming.feed_stream import FEED_GLOB, feed_stream
 
-VERSION_COLUMNS = ["row_id", "file_name", "line_no", "received_at", "feed_id", "order_month", "sales_units"]
-DELTA_SCHEMA = "order_month string, d_rows long, d_priced long, d_sales_units long"
-STATE_SCHEMA = (
-    "seen array<string>, has_current boolean, cur_received timestamp_ntz, cur_line int, cur_file string, "
-    "cur_month string, cur_units long"
-)
-
 
 def versions(lines: DataFrame) -> DataFrame:
     """Accepted file lines reduced to what the monthly table needs (sales in 1/10000 units)."""
     parsed = parse_records(lines.where(F.col("line_no") != 1)).where(F.col("reason").isNull())
     return parsed.select(
-        "row_id", "file_name", "line_no", "received_at", "feed_id",
+        "row_id", "file_name", "line_no", "received_at",
         year_month(parse_mdy("order_date")).alias("order_month"),
         (text_amount4("sales") * 10000).cast("long").alias("sales_units"),
     )
 
 
-def latest_version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one row_id: +/- deltas whenever a newer version than the one in force arrives."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "feed_id"], kind="stable")
-    if state.exists:
-        seen_list, has_cur, c_recv, c_line, c_file, c_month, c_units = state.get
-        seen = set(seen_list)
-        current = (pd.Timestamp(c_recv), int(c_line), c_file, c_month, c_units) if has_cur else None
-    else:
-        seen, current = set(), None
-    out = []
-    for r in rows.itertuples(index=False):
-        tag = f"{r.file_name}\t{r.line_no}"
-        if tag in seen:
-            continue  # a repeat delivery of a file line already counted
-        seen.add(tag)
-        units = None if pd.isna(r.sales_units) else int(r.sales_units)
-        candidate = (pd.Timestamp(r.received_at), int(r.line_no), r.file_name, r.order_month, units)
-        if current is None or candidate[:3] > current[:3]:
-            if current is not None:
-                out.append((current[3], -1, -1 if current[4] is not None else 0, -(current[4] or 0)))
-            out.append((candidate[3], 1, 1 if units is not None else 0, units or 0))
-            current = candidate
-    if current is None:
-        state.update((sorted(seen), False, None, None, None, None, None))
-    else:
-        state.update((sorted(seen), True, current[0].to_pydatetime(), current[1], current[2], current[3], current[4]))
-    yield pd.DataFrame(out, columns=["order_month", "d_rows", "d_priced", "d_sales_units"])
+def row_copies(stream: DataFrame) -> DataFrame:
+    """Streaming state: per row_id, every copy received, stamped with its micro-batch."""
+    stamped = versions(stream).withColumn("seen_at", F.current_timestamp())
+    copy = F.struct("received_at", "line_no", "file_name", "seen_at", "order_month", "sales_units")
+    return stamped.groupBy("row_id").agg(F.collect_list(copy).alias("copies"))
+
+
+def _in_force(copies: Column) -> Column:
+    """The version in force among copies: latest by (first arrival of its file line, line, file).
+
+    A file line delivered twice counts from its first arrival, so a late repeat of an old
+    line never overrides a correction.
+    """
+    ranked = F.transform(copies, lambda c: F.struct(
+        F.array_min(F.transform(
+            F.filter(copies, lambda o: (o["file_name"] == c["file_name"]) & (o["line_no"] == c["line_no"])),
+            lambda o: o["received_at"],
+        )).alias("first_received"),
+        c["line_no"].alias("line_no"), c["file_name"].alias("file_name"),
+        c["order_month"].alias("order_month"), c["sales_units"].alias("sales_units"),
+    ))
+    return F.when(F.size(copies) > 0, F.array_max(ranked))
+
+
+def deltas_of(updated: DataFrame) -> DataFrame:
+    """Per-month deltas of the rows updated in one micro-batch."""
+    now = F.array_max(F.transform("copies", lambda c: c["seen_at"]))
+    before = F.filter("copies", lambda c: c["seen_at"] < now)
+    states = updated.select(_in_force(before).alias("old"), _in_force(F.col("copies")).alias("new"))
+    changed = states.where(F.col("old").isNull() | (F.col("old") != F.col("new")))
+
+    def delta(v: str, sign: int) -> Column:
+        return F.struct(
+            F.col(f"{v}.order_month").alias("order_month"), F.lit(sign).cast("long").alias("d_rows"),
+            F.when(F.col(f"{v}.sales_units").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_priced"),
+            (F.coalesce(F.col(f"{v}.sales_units"), F.lit(0)) * sign).cast("long").alias("d_sales_units"),
+        )
+
+    pairs = F.array_compact(F.array(F.when(F.col("old").isNotNull(), delta("old", -1)), delta("new", 1)))
+    return changed.select(F.explode(pairs).alias("d")).select("d.*")
 
 
 class StoreDeltas:
@@ -80,7 +86,7 @@ class StoreDeltas:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("order_month").agg(
+        summed = deltas_of(batch).groupBy("order_month").agg(
             F.sum("d_rows").alias("d_rows"), F.sum("d_priced").alias("d_priced"),
             F.sum("d_sales_units").alias("d_sales_units"),
         ).withColumn("micro_batch", F.lit(batch_id))
@@ -92,13 +98,10 @@ def run_monthly_volume_stream(
     glob: str = FEED_GLOB, max_files_per_trigger: int | None = None,
 ):
     """Process every feed file now available in ``source``, updating the stored deltas."""
-    deltas = (
-        versions(feed_stream(spark, source, glob, max_files_per_trigger))
-        .groupBy("row_id")
-        .applyInPandasWithState(latest_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
     query = (
-        deltas.writeStream.foreachBatch(StoreDeltas(f"{target}/deltas"))
+        row_copies(feed_stream(spark, source, glob, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(StoreDeltas(f"{target}/deltas"))
         .option("checkpointLocation", checkpoint or f"{target}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -107,6 +110,9 @@ def run_monthly_volume_stream(
     return query
 
 
+DELTA_SCHEMA = "order_month string, d_rows long, d_priced long, d_sales_units long, micro_batch int"
+
+
 def monthly_totals(deltas: DataFrame) -> DataFrame:
     """The monthly table from stored deltas: months still holding lines."""
     s = deltas.groupBy("order_month").agg(
@@ -119,8 +125,12 @@ def monthly_totals(deltas: DataFrame) -> DataFrame:
     )
 
 
+def stored_deltas(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(DELTA_SCHEMA).parquet(f"{target}/deltas")
+
+
 def stream_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and sales per order month over the folder's feed files, processed as a stream."""
     target = work_dir(spark, "monthly_volume_stream", folder_slug(folder))
     run_monthly_volume_stream(spark, folder, target)
-    return monthly_totals(spark.read.parquet(f"{target}/deltas"))
+    return monthly_totals(stored_deltas(spark, target))
