@@ -336,7 +336,7 @@ def postal_lengths(spark: SparkSession, folder: str, raw: DataFrame | None = Non
     t = F.trim(_postal())
     return (
         _raw(spark, folder, raw)
-        .where(t.isNotNull() & (t != ""))
+        .where(F.col("postal_code").isNotNull() & (t != ""))
         .groupBy(F.octet_length(t).alias("zip_len"))
         .agg(F.count(F.lit(1)).alias("rows_"))
     )

@@ -138,3 +138,8 @@ def model_by_ship_date(spark: SparkSession, folder: str) -> DataFrame:
 MODEL_BY_SHIP_DATE_SQL = with_clean_ctes("""
 SELECT CAST(date_trunc('month', ship_date) AS DATE) AS month_start, count(*) AS lines, sum(sales) AS sales,
        sum(profit) AS profit, sum(quantity) AS quantity FROM clean_lines GROUP BY 1""")
+
+
+def with_line_margin(clean: DataFrame) -> DataFrame:
+    """Clean lines with ``margin`` = profit / sales of the line (NULL at zero sales)."""
+    return clean.withColumn("margin", ratio("profit", "sales"))
