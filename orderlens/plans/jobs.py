@@ -112,7 +112,7 @@ def audit_scorecard(spark: SparkSession, folder: str, target: str | None = None)
     """Run the audit checks in one job, store each check's findings, count them per check.
 
     The raw table is read once and kept in executor storage (spilling to disk) while the
-    checks run; each check's rows are written as a table, counted during the write.
+    checks run; each check's rows are written as a table and counted from its files.
     """
     out = _target(spark, "audit", folder, target)
     raw = order_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
