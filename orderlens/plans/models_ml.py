@@ -46,7 +46,7 @@ def loss_pipeline() -> Pipeline:
         inputCols=[*NUMERIC, *[f"{c}_oh" for c in CATEGORICAL], "discount_by_sub"], outputCol="features",
         handleInvalid="keep",
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, discount_vec, per_sub, assembler, model])
 
 
