@@ -4,8 +4,8 @@ The alternating large-star / small-star rounds of Kiveris et al., "Connected Com
 in MapReduce and Beyond" (SoCC 2014): every round is two aggregations and two joins over
 the edge table, and the number of rounds grows with the logarithm of the component size
 rather than with its diameter, so a long chain of links does not mean many rounds. Each
-round's edges are checkpointed to the shared folder, which cuts the lineage and lets
-a lost executor's work be recomputed from the last round only.
+round's edges are written to the shared folder, which cuts the lineage and lets a lost
+executor's work be recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import stage
+
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -43,9 +45,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     ``edges`` has columns ``u`` and ``v`` (same orderable type); ``nodes`` (column
     ``node``) adds isolated nodes. Stops when a round leaves the edge set unchanged.
     """
-    e = _symmetric(edges).checkpoint(eager=True)
+    e = stage(_symmetric(edges), "components")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt = stage(_small_star(_large_star(e)), "components")
         unchanged = nxt.join(e, ["u", "v"], "left_anti").isEmpty() and e.join(nxt, ["u", "v"], "left_anti").isEmpty()
         e = nxt
         if unchanged:

@@ -32,7 +32,7 @@ from orderlens.functions.dates import bad_mdy, parse_mdy
 from orderlens.operators.canonical import canonical_map
 from orderlens.operators.surrogate import add_surrogate_key
 from orderlens.schema import CLEAN_CONTRACT, CLEAN_COLUMNS, KEY_COLUMNS, clean_schema
-from orderlens.session import shared_dir
+from orderlens.session import stage
 from orderlens.sources.tables import order_rows
 
 AMOUNT_COLUMNS = ["sales", "quantity", "discount", "profit"]
@@ -200,11 +200,10 @@ def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
     names = canonical_names(votes)
     ids = canonical_ids(votes)
     merged = merge_lines(resolve_product_ids(lines, ids), names)
-    # One stage boundary: the checked groups are saved to the shared checkpoint folder, so
+    # One stage boundary: the checked groups are written once to the shared folder, so
     # the clean rows, the rejected groups and both halves of the numbering read them
     # instead of each re-running the merge; it also cuts the lineage for recovery.
-    shared_dir(raw.sparkSession)
-    checked = with_reasons(merged).checkpoint(eager=True)
+    checked = stage(with_reasons(merged), "merged_groups")
     valid, rejected = split_checked(checked)
     return CleanBuild(with_clean_types(valid), rejected, names, ids)
 

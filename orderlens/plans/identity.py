@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
-from orderlens.session import shared_dir
 from orderlens.sources.tables import order_rows
 
 # Node keys: IDs sort before names, so a cluster's smallest node is its smallest ID.
@@ -19,7 +18,6 @@ ID_TAG, NAME_TAG = "0", "1"
 
 def identity_clusters(raw: DataFrame) -> DataFrame:
     """``product_id, cluster_id, ids, names`` for every non-NULL product ID."""
-    shared_dir(raw.sparkSession)  # checkpoints of the rounds go to the shared folder
     pairs = raw.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull()).select(
         "product_id", "product_name"
     ).distinct()

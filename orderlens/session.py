@@ -15,20 +15,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster the setting must be present, since a machine-local folder would not
-    be visible to other executors.  In local mode (tests, notebooks) a private folder
-    is created and registered when the setting is missing.
+    be visible to other executors. In local mode (tests, notebooks) with no setting, a
+    private folder is registered as the checkpoint folder and used.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -60,3 +62,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def stage(df, name: str):
+    """Write ``df`` as a Parquet table below the shared folder and return it read back.
+
+    Cuts the lineage at a stage boundary: later steps (and recomputation after a lost
+    executor) start from the written files instead of re-running the plan. One job,
+    unlike an eager RDD checkpoint, which computes the plan once for the action and again
+    to write its files.
+    """
+    path = fresh_dir(df.sparkSession, "stages", name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
