@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MAX_BUCKETS = 512
+
+
 def add_surrogate_key(
     df: DataFrame, order_by: list[str], name: str = "id", buckets: int | None = None
 ) -> DataFrame:
@@ -22,7 +25,9 @@ def add_surrogate_key(
     recomputed partition gives every row the same key.
     """
     spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # enough buckets to split a hot date over many tasks, few enough that the offset
+    # table (distinct first-column values x buckets) stays small
+    n_buckets = buckets or min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     lead, rest = order_by[0], order_by[1:]
     bucket = F.pmod(F.xxhash64(*rest), F.lit(n_buckets)) if rest else F.lit(0)
     bucketed = df.withColumn("_bucket", bucket.cast("int"))

@@ -24,7 +24,7 @@ from orderlens.functions.dates import parse_mdy, year_month
 from orderlens.session import work_dir
 from orderlens.sources.feed import parse_records
 from orderlens.sources.writers import folder_slug
-from orderlens.streaming.feed_stream import FEED_GLOB, feed_stream
+from orderlens.streaming.feed_stream import FEED_GLOB, feed_source, feed_stream
 
 
 def versions(lines: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ class StoreDeltas:
 
 def run_monthly_volume_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str | None = None,
-    glob: str = FEED_GLOB, max_files_per_trigger: int | None = None,
+    glob: str | None = FEED_GLOB, max_files_per_trigger: int | None = None,
 ):
     """Process every feed file now available in ``source``, updating the stored deltas."""
     query = (
@@ -132,5 +132,6 @@ def stored_deltas(spark: SparkSession, target: str) -> DataFrame:
 def stream_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and sales per order month over the folder's feed files, processed as a stream."""
     target = work_dir(spark, "monthly_volume_stream", folder_slug(folder))
-    run_monthly_volume_stream(spark, folder, target)
+    source, glob = feed_source(spark, folder)
+    run_monthly_volume_stream(spark, source, target, glob=glob)
     return monthly_totals(stored_deltas(spark, target))
