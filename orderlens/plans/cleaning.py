@@ -165,9 +165,21 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def enforce_contract(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split merged groups into (valid rows in clean types, rejected groups with a reason)."""
-    return split_checked(with_reasons(merged))
+class ContractViolation(ValueError):
+    """Raised in strict mode when a merged group breaks the clean table's rules."""
+
+
+def enforce_contract(merged: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split merged groups into (valid rows in clean types, rejected groups with a reason).
+
+    With ``strict`` the first failing group raises instead, like a load that aborts.
+    """
+    valid, rejected = split_checked(with_reasons(merged))
+    if strict:
+        bad = rejected.select(*KEY_COLUMNS, "reason").limit(1).collect()
+        if bad:
+            raise ContractViolation(f"group {tuple(bad[0])[:-1]} breaks the clean table's rules: {bad[0]['reason']}")
+    return valid, rejected
 
 
 def with_clean_types(valid: DataFrame) -> DataFrame:
@@ -240,8 +252,6 @@ def forget_builds() -> None:
     _BUILDS.clear()
 
 
-CLEAN_OUTPUT_COLUMNS = CLEAN_COLUMNS
-
 
 # Reference SQL (DuckDB dialect, over a view ``order_rows``): the same build written as
 # common table expressions, used by the tests as an independent statement of the rules.

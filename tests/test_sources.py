@@ -25,6 +25,7 @@ def test_raw_csv_round_trip(spark, odd_dir):
 
 
 def test_text_parsers(spark):
+    # made-up values for the test: amounts, dates and postal codes in awkward shapes
     df = spark.createDataFrame(
         [("1/3/2014", " $1,234.50 ", "2108"), ("01/03/2014", "(5)", "12345-6789"), ("2/30/2014", "", ""),
          ("1/3/14", None, None)],
@@ -66,6 +67,7 @@ def test_split_line_and_surviving_conflict(spark):
 
 
 def test_bad_date_rejects_the_group(spark):
+    # made-up split line for the test, one half carrying an impossible date
     rows = [_line(row_id=1), _line(row_id=2, order_date="2/30/2014")]
     b = build_clean(spark.createDataFrame(rows, RAW_SCHEMA))
     assert b.clean.count() == 0
@@ -81,3 +83,18 @@ def test_apply_filters(spark, small_dir):
     assert east.where((F.col("region") != "East") | ~F.col("discount").between(0.1, 0.5)).count() == 0
     assert apply_filters(c, {"order_date": ("2016-01-01", "2015-01-01")}).count() == 0
     assert apply_filters(c, {"segment": []}).count() == 0
+
+
+def test_strict_contract_raises(spark):
+    import pytest
+
+    from orderlens.plans.cleaning import ContractViolation, enforce_contract, merge_lines, normalize_lines, resolve_product_ids
+    from orderlens.plans.cleaning import canonical_ids, canonical_names
+
+    # made-up line for the test with an order id one character too long
+    raw = spark.createDataFrame([_line(order_id="X" * 31)], RAW_SCHEMA)
+    merged = merge_lines(resolve_product_ids(normalize_lines(raw), canonical_ids(raw)), canonical_names(raw))
+    valid, rejected = enforce_contract(merged)
+    assert valid.count() == 0 and "order_id longer than 30" in rejected.first().reason
+    with pytest.raises(ContractViolation):
+        enforce_contract(merged, strict=True)
