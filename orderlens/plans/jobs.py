@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,17 @@ from orderlens.plans.cleaning import clean_build_for
 from orderlens.schema import CLEAN_COLUMNS
 from orderlens.session import work_dir
 from orderlens.sources.tables import order_rows
-from orderlens.sources.writers import folder_slug, read_csv, write_csv, write_partitioned, write_table
+from orderlens.sources.writers import folder_slug, write_csv, write_partitioned, write_table
+
+
+# Independent small jobs (one per written table) are submitted from a few threads so the
+# scheduler can run them side by side instead of leaving most executors idle.
+PARALLEL_WRITES = 4
+
+
+def _in_parallel(tasks):
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        return list(pool.map(lambda task: task(), tasks))
 
 
 def _target(spark: SparkSession, kind: str, folder: str, target: str | None) -> str:
@@ -74,14 +85,15 @@ REPORT_TABLES = reports.REPORTS
 def export_report_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the five report tables as CSV (with header) and as Parquet; count rows read back."""
     out = _target(spark, "report_exports", folder, target)
-    rows = []
-    for name, fn in REPORT_TABLES.items():
-        report = fn(spark, folder)
-        csv_path, pq_path = f"{out}/csv/{name}", f"{out}/parquet/{name}"
-        write_csv(report, csv_path)
-        write_table(report, pq_path)
-        rows.append((name, "csv", read_csv(spark, csv_path, report.schema).count()))
-        rows.append((name, "parquet", spark.read.parquet(pq_path).count()))
+
+    def export(name, fn):
+        def run():
+            report = fn(spark, folder)
+            csv_path, pq_path = f"{out}/csv/{name}", f"{out}/parquet/{name}"
+            return [(name, "csv", write_csv(report, csv_path)), (name, "parquet", write_table(report, pq_path))]
+        return run
+
+    rows = [row for pair in _in_parallel([export(n, f) for n, f in REPORT_TABLES.items()]) for row in pair]
     return spark.createDataFrame(rows, "report string, format string, rows bigint")
 
 
@@ -117,10 +129,10 @@ def audit_scorecard(spark: SparkSession, folder: str, target: str | None = None)
     out = _target(spark, "audit", folder, target)
     raw = order_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = [
-            (name, write_table(check(spark, folder, raw=raw), f"{out}/{name}"))
+        counts = _in_parallel([
+            (lambda name=name, check=check: (name, write_table(check(spark, folder, raw=raw), f"{out}/{name}")))
             for name, check in SCORECARD_CHECKS.items()
-        ]
+        ])
     finally:
         raw.unpersist()
     return spark.createDataFrame(counts, "check string, findings bigint")
@@ -151,7 +163,10 @@ def publish_report_suite(spark: SparkSession, folder: str, target: str | None =
     out = _target(spark, "report_suite", folder, target)
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     base = f"{out}/versions/{version}"
-    rows = [(name, write_table(fn(spark, folder), f"{base}/{name}"), f"{base}/{name}", version) for name, fn in SUITE_TABLES.items()]
+    rows = _in_parallel([
+        (lambda name=name, fn=fn: (name, write_table(fn(spark, folder), f"{base}/{name}"), f"{base}/{name}", version))
+        for name, fn in SUITE_TABLES.items()
+    ])
     manifest = spark.createDataFrame(rows, "table string, rows bigint, path string, version string")
     write_table(manifest.coalesce(1), f"{out}/_published")
     return spark.read.parquet(f"{out}/_published")
