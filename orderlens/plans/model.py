@@ -143,3 +143,8 @@ SELECT CAST(date_trunc('month', ship_date) AS DATE) AS month_start, count(*) AS
 def with_line_margin(clean: DataFrame) -> DataFrame:
     """Clean lines with ``margin`` = profit / sales of the line (NULL at zero sales)."""
     return clean.withColumn("margin", ratio("profit", "sales"))
+
+
+def model_line_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean line with its own margin (the line-level Margin column)."""
+    return with_line_margin(clean_lines(spark, folder))

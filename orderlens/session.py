@@ -33,6 +33,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Version of the stored layout of incremental jobs (streams, upsert). Bumped when that
+# layout changes, so a job never resumes from state written in an older layout.
+STATE_LAYOUT = "layout-2"
+
+
+def state_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for an incremental job's stored state and outputs (versioned layout)."""
+    return work_dir(spark, STATE_LAYOUT, *parts)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared folder for a job's own output."""
     return "/".join([shared_dir(spark), "orderlens", *parts])

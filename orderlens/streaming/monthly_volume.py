@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import text_amount4
 from orderlens.functions.dates import parse_mdy, year_month
-from orderlens.session import work_dir
+from orderlens.session import state_dir
 from orderlens.sources.feed import parse_records
 from orderlens.sources.writers import folder_slug
 from orderlens.streaming.feed_stream import FEED_GLOB, feed_source, feed_stream
@@ -131,7 +131,7 @@ def stored_deltas(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and sales per order month over the folder's feed files, processed as a stream."""
-    target = work_dir(spark, "monthly_volume_stream", folder_slug(folder))
+    target = state_dir(spark, "monthly_volume_stream", folder_slug(folder))
     source, glob = feed_source(spark, folder)
     run_monthly_volume_stream(spark, source, target, glob=glob)
     return monthly_totals(stored_deltas(spark, target))
