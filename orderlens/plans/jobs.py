@@ -46,10 +46,8 @@ def build_clean_order_lines(spark: SparkSession, folder: str, target: str | None
     """
     out = _target(spark, "clean_build", folder, target)
     b = clean_build_for(spark, folder)
-    write_table(b.canon_names, f"{out}/canonical_names")
-    write_table(b.canon_ids, f"{out}/canonical_ids")
-    write_table(b.rejected, f"{out}/rejected")
-    write_table(b.clean, f"{out}/clean")
+    tables = {"canonical_names": b.canon_names, "canonical_ids": b.canon_ids, "rejected": b.rejected, "clean": b.clean}
+    _in_parallel([(lambda name=name, df=df: write_table(df, f"{out}/{name}")) for name, df in tables.items()])
     return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
