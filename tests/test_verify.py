@@ -14,6 +14,7 @@ QUERIES = [
     (V.verify_calendar_gaps, V.VERIFY_CALENDAR_GAPS_SQL),
     (V.verify_clean_build, V.VERIFY_CLEAN_BUILD_SQL),
     (S.filter_slices_kpis, S.FILTER_SLICES_KPIS_SQL),
+    (V.clean_label_conflicts, V.CLEAN_LABEL_CONFLICTS_SQL),
 ]
 
 
