@@ -47,3 +47,28 @@ def test_forecast_covers_next_year_per_region(spark, small_dir):
         assert len({r.month_start for r in mine}) == len(mine) <= 12
         assert all(r.forecast_sales >= 0 for r in mine)
         assert abs(sum(r.seasonal_share for r in mine) - 1.0) < 0.2
+
+
+def test_forecast_beats_last_year_on_held_out_year(spark):
+    """Fit on 2014-2016, forecast 2017, and compare with 2017 as it happened."""
+    import os
+
+    from tests.conftest import data_dir
+    from orderlens.plans.models_ml import seasonal_forecast
+
+    clean = clean_lines(spark, os.path.join(data_dir(), "sf0.01"))
+    forecast = seasonal_forecast(clean.where(F.col("order_date") < "2017-01-01"))
+    actual = clean.where(F.year("order_date") == 2017).groupBy(
+        "region", F.trunc("order_date", "month").alias("month_start")
+    ).agg(F.sum("sales").cast("double").alias("actual"))
+    last_year = clean.where(F.year("order_date") == 2016).groupBy(
+        "region", F.month("order_date").alias("m")
+    ).agg(F.sum("sales").cast("double").alias("last"))
+    j = forecast.join(actual, ["region", "month_start"]).withColumn("m", F.month("month_start")).join(last_year, ["region", "m"])
+    err = j.agg(
+        F.avg(F.abs(F.col("forecast_sales") - F.col("actual")) / F.col("actual")).alias("model"),
+        F.avg(F.abs(F.col("last") - F.col("actual")) / F.col("actual")).alias("naive"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert err.n >= 40
+    assert err.model < err.naive
