@@ -20,6 +20,7 @@ two catalogue-sized maps, which adaptive execution broadcasts when they are smal
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -221,21 +222,23 @@ def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
 
 
 _BUILDS: dict[tuple[str, str], CleanBuild] = {}
+_BUILDS_LOCK = threading.Lock()
 
 
 def clean_build_for(spark: SparkSession, folder: str) -> CleanBuild:
     """The build over ``order_rows`` of a folder, kept in executor storage for reuse.
 
     Reports read the clean table many times; like the materialised table it stands for,
-    it is computed once per session. Lost cached blocks are recomputed from lineage.
+    it is computed once per session (also when several threads ask at once). Lost
+    cached blocks are recomputed from the written stage table.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    build = _BUILDS.get(key)
-    if build is None:
-        raw = order_rows(spark, folder)
-        b = build_clean(raw)
-        build = CleanBuild(b.clean.persist(), b.rejected, b.canon_names.persist(), b.canon_ids.persist())
-        _BUILDS[key] = build
+    with _BUILDS_LOCK:
+        build = _BUILDS.get(key)
+        if build is None:
+            b = build_clean(order_rows(spark, folder))
+            build = CleanBuild(b.clean.persist(), b.rejected, b.canon_names.persist(), b.canon_ids.persist())
+            _BUILDS[key] = build
     return build
 
 
@@ -246,10 +249,11 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def forget_builds() -> None:
     """Release cached builds (for long-lived sessions that re-read changed folders)."""
-    for b in _BUILDS.values():
-        for df in (b.clean, b.canon_names, b.canon_ids):
-            df.unpersist()
-    _BUILDS.clear()
+    with _BUILDS_LOCK:
+        for b in _BUILDS.values():
+            for df in (b.clean, b.canon_names, b.canon_ids):
+                df.unpersist()
+        _BUILDS.clear()
 
 
 
