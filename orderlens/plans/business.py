@@ -240,7 +240,10 @@ def _geo_measures(df: DataFrame, postal: Column, trimmed: bool) -> DataFrame:
     codes = dependency_violations(
         df.where(postal.isNotNull()).withColumn("_postal", postal), ["_postal"], {"_s": "state", "_r": "region"}
     ).agg(F.count(F.lit(1)).alias("postal_in_several_states_or_regions"))
-    wide = counts.crossJoin(states).crossJoin(cities).crossJoin(codes)
+    wide = counts.select(
+        "blank_postal", "invalid_postal", states.scalar().alias("states_in_several_regions"),
+        cities.scalar().alias("cities_in_several_regions"), codes.scalar().alias("postal_in_several_states_or_regions"),
+    )
     names = ["blank_postal", "invalid_postal", "states_in_several_regions", "cities_in_several_regions",
              "postal_in_several_states_or_regions"]
     return wide.unpivot([], names, "measure", "findings")

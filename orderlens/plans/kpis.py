@@ -227,9 +227,9 @@ def kpi_pareto_share(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
     """Share of all sales that comes from the ``n`` best-selling products."""
     clean = _clean(spark, folder)
     totals = clean.groupBy("product_id").agg(F.sum("sales").alias("sales"))
-    top = top_n(totals, "product_id", "sales", n).agg(F.sum("sales").alias("top_sales"))
-    whole = clean.agg(F.sum("sales").alias("total_sales"))
-    return top.crossJoin(whole).select(
+    top = top_n(totals, "product_id", "sales", n).agg(F.sum("sales").alias("top_sales")).scalar()
+    whole = clean.agg(F.sum("sales").alias("total_sales")).withColumn("top_sales", top)
+    return whole.select(
         F.coalesce("top_sales", F.lit(0).cast("decimal(22,2)")).alias("top_sales"),
         F.coalesce("total_sales", F.lit(0).cast("decimal(22,2)")).alias("total_sales"),
         ratio("top_sales", "total_sales").alias("share"),
@@ -292,12 +292,11 @@ FROM m LEFT JOIN m p ON p.month_start = CAST(m.month_start - INTERVAL 1 MONTH AS
 def kpi_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Each calendar month's mean monthly sales against the mean of all months, ranked."""
     monthly = _clean(spark, folder).groupBy(month_start().alias("m")).agg(F.sum("sales").alias("s"))
-    overall = monthly.agg(F.avg(F.col("s").cast("double")).alias("_all"))
+    overall = monthly.agg(F.avg(F.col("s").cast("double")).alias("_all")).scalar()
     by_month = monthly.groupBy(F.month("m").alias("month")).agg(F.avg(F.col("s").cast("double")).alias("avg_month_sales"))
     rank_w = Window.orderBy(F.col("index").desc())  # twelve rows at most
     return (
-        by_month.crossJoin(F.broadcast(overall))
-        .withColumn("index", F.try_divide(F.col("avg_month_sales"), F.col("_all")))
+        by_month.withColumn("index", F.try_divide(F.col("avg_month_sales"), overall))
         .withColumn("rank", F.rank().over(rank_w))
         .select("month", "avg_month_sales", "index", "rank")
     )
@@ -397,10 +396,10 @@ def kpi_contribution(spark: SparkSession, folder: str) -> DataFrame:
     groups = clean.select(pairs, "sales", "profit").groupBy("p.dimension", "p.value").agg(
         F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
     )
-    totals = clean.agg(F.sum("sales").alias("_ts"), F.sum("profit").alias("_tp"))
-    return groups.crossJoin(F.broadcast(totals)).select(
+    totals = clean.agg(F.struct(F.sum("sales").alias("ts"), F.sum("profit").alias("tp"))).scalar()
+    return groups.select(
         "dimension", "value", "sales", "profit",
-        ratio("sales", "_ts").alias("sales_share"), ratio("profit", "_tp").alias("profit_share"),
+        ratio("sales", totals["ts"]).alias("sales_share"), ratio("profit", totals["tp"]).alias("profit_share"),
     )
 
 

@@ -80,7 +80,7 @@ def seasonal_forecast(clean: DataFrame, horizon_year: int | None = None) -> Data
     )
     yearly = monthly.groupBy("region", "year").agg(F.sum("sales").alias("year_sales"), F.count(F.lit(1)).alias("months"))
     full = yearly.where(F.col("months") == 12)
-    last_full = full.agg(F.max("year").alias("last_year"))
+    last_full = full.agg(F.max("year")).scalar()
     trend = full.groupBy("region").agg(
         F.regr_slope("year_sales", "year").alias("slope"), F.regr_intercept("year_sales", "year").alias("intercept"),
         F.avg("year_sales").alias("mean_year"), F.count(F.lit(1)).alias("years"),
@@ -90,8 +90,8 @@ def seasonal_forecast(clean: DataFrame, horizon_year: int | None = None) -> Data
         .groupBy("region", "month")
         .agg(F.avg(F.try_divide(F.col("sales"), F.col("year_sales"))).alias("share"), F.count(F.lit(1)).alias("years_seen"))
     )
-    target = F.lit(horizon_year) if horizon_year else F.col("last_year") + 1
-    projected = trend.crossJoin(F.broadcast(last_full)).select(
+    target = F.lit(horizon_year) if horizon_year else last_full + 1
+    projected = trend.select(
         "region", target.alias("forecast_year"), "years",
         F.greatest(
             F.lit(0.0),
