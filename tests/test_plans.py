@@ -49,3 +49,25 @@ def test_postal_histogram_reads_one_column(spark, small_dir):
     (scan,) = scans(plan_of(audit.postal_lengths(spark, small_dir)))
     assert "ReadSchema: struct<postal_code:int>" in scan
     assert "IsNotNull(postal_code)" in scan
+
+
+def _batch_queries():
+    from orderlens.plans import approx, model, slices, verify
+
+    fns = []
+    for module in (audit, kpis, model, reports, business, verify, approx, slices):
+        for name in dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
+                params = list(fn.__code__.co_varnames[: fn.__code__.co_argcount])
+                if params[:2] == ["spark", "folder"]:
+                    fns.append(fn)
+    return fns
+
+
+@pytest.mark.parametrize("fn", _batch_queries(), ids=lambda f: f"{f.__module__.rsplit('.', 1)[-1]}.{f.__name__}")
+def test_no_pair_explosion_or_python(spark, small_dir, fn):
+    plan = plan_of(fn(spark, small_dir))
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
+    assert not any(node in plan for node in PYTHON_NODES)
