@@ -24,7 +24,7 @@ from orderlens.functions.dates import parse_mdy, year_month
 from orderlens.session import state_dir
 from orderlens.sources.feed import parse_records
 from orderlens.sources.writers import folder_slug
-from orderlens.streaming.feed_stream import FEED_GLOB, feed_source, feed_stream
+from orderlens.streaming.feed_stream import FEED_GLOB, MAX_FILES_PER_TRIGGER, feed_source, feed_stream
 
 
 def versions(lines: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ class StoreDeltas:
 
 def run_monthly_volume_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str | None = None,
-    glob: str | None = FEED_GLOB, max_files_per_trigger: int | None = None,
+    glob: str | None = FEED_GLOB, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ):
     """Process every feed file now available in ``source``, updating the stored deltas."""
     query = (
