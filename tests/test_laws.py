@@ -42,3 +42,19 @@ def test_period_totals_agree_across_grains(spark, folder):
     t = kpis.kpi_period_totals(spark, folder).groupBy("grain").agg(F.sum("lines").alias("n"), F.sum("sales").alias("s"))
     rows = t.collect()
     assert len({r.n for r in rows}) == 1 and len({r.s for r in rows}) == 1
+
+
+def test_date_table_covers_whole_years_without_gaps(spark, folder):
+    from orderlens.plans.model import model_date_dimension
+
+    d = model_date_dimension(spark, folder)
+    per_year = {r.year: r.n for r in d.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert per_year and all(n == (366 if y % 4 == 0 and (y % 100 != 0 or y % 400 == 0) else 365) for y, n in per_year.items())
+    assert sorted(per_year) == list(range(min(per_year), max(per_year) + 1))
+    assert d.where((F.col("day_of_week_num") < 1) | (F.col("day_of_week_num") > 7)).count() == 0
+
+
+def test_calendar_gaps_stay_in_range(spark, folder):
+    g = verify.verify_calendar_gaps(spark, folder)
+    assert g.where(~F.col("cal_date").between("2014-01-01", "2017-12-31")).count() == 0
+    assert {r.date_type for r in g.select("date_type").distinct().collect()} <= {"Order Date", "Ship Date"}
