@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import text_arrays as ta
+from orderlens.llm.joins import small_side
 from orderlens.operators.components import connected_components
 from orderlens.session import stage
 from orderlens.sources.tables import read_table
@@ -116,7 +117,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def confirmed_links(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """The candidate pairs (u, v) whose full shingle sets overlap enough."""
-    wanted = candidates.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    wanted = small_side(stage(candidates.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "compared"))
     sets = stage(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     both = candidates.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("set_u")), "u").join(
         sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("set_v")), "v"
