@@ -222,6 +222,13 @@ def quality_scores(documents: DataFrame, model: Model, keep: list[str] | None =
     return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(_scorer(model, keep), schema)
 
 
+def accepted(documents: DataFrame, model: Model, threshold: float = KEEP_SCORE) -> DataFrame:
+    """The rows of ``documents`` whose score reaches the threshold, all columns unchanged."""
+    names = [f"c{k}" for k in range(len(documents.columns))] + ["text"]
+    scored = quality_scores(documents.select("*", F.col("text").alias("__text")).toDF(*names), model, names[:-1])
+    return scored.filter(F.col("score") >= threshold).drop("score").toDF(*documents.columns)
+
+
 def training_labels(labels: DataFrame) -> DataFrame:
     """The labels of the four folds of five that the model may learn from."""
     return labels.filter(~_held_out())

@@ -54,6 +54,17 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0], made[1]
 
 
+def prefix_sums(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums (one more than bytes) and inverse powers that give any stretch's hash.
+
+    ``(sums[end] - sums[start]) * inverse[start]`` depends only on the bytes from start to end.
+    """
+    power, inverse = _powers_to(len(text) + 1)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[text] * power[: len(text)], out=sums[1:])
+    return sums, inverse
+
+
 def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its texts (one more than texts)."""
     if isinstance(texts, pa.ChunkedArray):
@@ -105,10 +116,7 @@ def word_blocks(data: np.ndarray, bounds: np.ndarray) -> Iterator[Words]:
         stop = inside.copy()
         stop[:-1] &= ~inside[1:] | edge[1:-1]
         starts, ends = np.flatnonzero(start), np.flatnonzero(stop) + 1
-        power, inverse = _powers_to(len(low) + 1)
-        total = np.empty(len(low) + 1, np.uint64)
-        total[0] = 0
-        np.cumsum(_BYTE_CODE[low] * power[: len(low)], out=total[1:])
+        total, inverse = prefix_sums(low)
         hashes = mix((total[ends] - total[starts]) * inverse[starts])
         yield Words(first, last, hashes, np.searchsorted(starts, own), starts + base, ends + base)
 
