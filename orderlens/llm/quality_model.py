@@ -198,7 +198,7 @@ def _take(features: Features, order: np.ndarray) -> Features:
     return Features(features.slots[at], features.values[at], bounds, features.statistics[order])
 
 
-def _scorer(model: Model, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(model: Model, keep: list[str], name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = ta.utf8_buffer(batch.column("text"))
@@ -206,27 +206,26 @@ def _scorer(model: Model, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]
             for words in ta.word_blocks(data, offsets):
                 entries = _with_ranges(_features(data, offsets, words), model.edges)
                 scores[words.first : words.last] = _logistic(_raw_scores(model, *entries)[0])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(scores)], names=[*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(scores)], names=[*keep, name])
 
     return score
 
 
-def quality_scores(documents: DataFrame, model: Model, keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of every document (default: all) and ``score``, 0 to 1, higher for better text.
+def quality_scores(documents: DataFrame, model: Model, keep: list[str] | None = None, name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every document (default: all) and ``name``, the score from 0 to 1, higher for better text.
 
-    A column of ``documents`` that is itself named ``score`` is replaced. NULL and empty texts
+    A column of ``documents`` that already has this name is replaced. NULL and empty texts
     get the score of a text without words. Repeated rows are scored alike.
     """
-    keep = [c for c in (keep or documents.columns) if c.lower() != "score"]
-    schema = documents.select(*keep).schema.add("score", "double")
-    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(_scorer(model, keep), schema)
+    keep = [c for c in (keep or documents.columns) if c.lower() != name.lower()]
+    schema = documents.select(*keep).schema.add(name, "double")
+    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(_scorer(model, keep, name), schema)
 
 
 def accepted(documents: DataFrame, model: Model, threshold: float = KEEP_SCORE) -> DataFrame:
     """The rows of ``documents`` whose score reaches the threshold, all columns unchanged."""
-    names = [f"c{k}" for k in range(len(documents.columns))] + ["text"]
-    scored = quality_scores(documents.select("*", F.col("text").alias("__text")).toDF(*names), model, names[:-1])
-    return scored.filter(F.col("score") >= threshold).drop("score").toDF(*documents.columns)
+    scored = quality_scores(documents, model, name="__score")
+    return scored.filter(F.col("__score") >= threshold).select(*documents.columns)
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
