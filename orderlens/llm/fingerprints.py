@@ -1,6 +1,6 @@
 """Document fingerprints that tell which paragraphs differ between two versions.
 
-A text is cut into paragraphs, and long paragraphs into pieces of at most 100 characters. Each
+A text is cut into paragraphs, and long paragraphs into pieces of at most 150 characters. Each
 piece has a 64-bit digest whose lower half is a hash of its upper half, so a digest proves
 itself. The fingerprint is an invertible Bloom lookup table: every digest is added to one cell in
 each of three rows, and a cell holds the number of its digests and their XOR.
@@ -24,11 +24,12 @@ from orderlens.llm.joins import small_side
 from orderlens.session import stage
 from orderlens.sources.tables import read_table
 
-PIECE = r"[^\n]{1,100}"
+PIECE = r"[^\n]{1,150}"
 WIDTH = 8  # cells in each of a table's three rows
-WIDER = (16, 32, 64)
-GROUP_PIECES = 8
+GROUP_WIDTHS = (8, 16, 32, 64)
+GROUP_PIECES = 6
 ROUNDS = 12
+GROUP_ROUNDS = 4
 
 _LOWER_HALF = 0xFFFFFFFF
 _CELLS = "array<struct<n: int, digests: bigint>>"
@@ -72,7 +73,7 @@ def _minus(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.struct((x.n - y.n).alias("n"), x.digests.bitwiseXOR(y.digests).alias("digests"))).cast(_CELLS)
 
 
-def peeled(difference: Column, width: int = WIDTH) -> Column:
+def peeled(difference: Column, width: int = WIDTH, rounds: int = ROUNDS) -> Column:
     """How many digests a difference of two tables holds, or NULL if peeling gets stuck."""
 
     def single(c: Column) -> Column:
@@ -98,7 +99,7 @@ def peeled(difference: Column, width: int = WIDTH) -> Column:
     kind = f"struct<cells: {_CELLS}, found: int>"
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found")).cast(kind)
     finish = lambda state: F.when(~F.exists(state.cells, lambda c: (c.n != 0) | (c.digests != 0)), state.found)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, finish)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step, finish)
 
 
 def _by_groups(a: Column, b: Column) -> Column:
@@ -107,8 +108,8 @@ def _by_groups(a: Column, b: Column) -> Column:
     member = lambda digests, g: F.filter(digests, lambda d: F.shiftrightunsigned(d, 34) % groups == g)
 
     def differing(g: Column) -> Column:
-        attempt = lambda own, width: peeled(_minus(table(own.a, width), table(own.b, width)), width)
-        return _let(F.struct(member(a, g).alias("a"), member(b, g).alias("b")), lambda own: F.coalesce(*(attempt(own, w) for w in WIDER)))
+        attempt = lambda own, width: peeled(_minus(table(own.a, width), table(own.b, width)), width, GROUP_ROUNDS)
+        return _let(F.struct(member(a, g).alias("a"), member(b, g).alias("b")), lambda own: F.coalesce(*(attempt(own, w) for w in GROUP_WIDTHS)))
 
     return F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), differing), F.lit(0), lambda total, n: total + n)
 
