@@ -109,7 +109,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(features: Features, labels: np.ndarray, epochs: int = 12, batch: int = 500, rate: float = 0.02, decay: float = 1e-4) -> Model:
+def fit(features: Features, labels: np.ndarray, steps: int = 200, batch: int = 500, rate: float = 0.02, decay: float = 1e-4) -> Model:
     """Fit by Adam on the logistic loss; without both labels, a constant score."""
     edges = np.quantile(features.statistics, np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T if len(labels) else np.zeros((_STATISTICS, RANGES - 1))
     size = WORD_SLOTS + _STATISTICS * RANGES
@@ -122,9 +122,9 @@ def fit(features: Features, labels: np.ndarray, epochs: int = 12, batch: int = 5
     table[:, :-1] = rng.normal(0, 0.05, (size, FACTORS))
     slots, values, bounds = _with_ranges(features, edges)
     bias, mean, spread, step = constant.bias, np.zeros_like(table), np.zeros_like(table), 0
-    for _ in range(epochs):
-        order = rng.permutation(len(labels))
-        for rows in np.array_split(order, max(1, len(order) // batch)):
+    batches = max(1, len(labels) // batch)
+    for _ in range(-(-steps // batches)):
+        for rows in np.array_split(rng.permutation(len(labels)), batches):
             counts = bounds[rows + 1] - bounds[rows]
             own = np.concatenate([[0], np.cumsum(counts)])
             at = np.repeat(bounds[rows] - own[:-1], counts) + np.arange(own[-1])
