@@ -13,7 +13,7 @@ def _col(c: str | Column) -> Column:
 
 
 def amount4(c: str | Column) -> Column:
-    """A numeric amount as DECIMAL(13,4); NULL when it does not fit."""
+    """A numeric amount as DECIMAL(22,4); NULL when it does not fit."""
     return _col(c).try_cast(WORK_AMOUNT)
 
 
@@ -22,7 +22,7 @@ def _stripped(c: Column) -> Column:
 
 
 def text_amount4(c: str | Column) -> Column:
-    """Amount text such as `` $1,234.50 ``: trimmed, ``$`` and ``,`` removed, as DECIMAL(13,4).
+    """Amount text such as `` $1,234.50 ``: trimmed, ``$`` and ``,`` removed, as DECIMAL(22,4).
 
     Text that is still not a number gives NULL; see :func:`text_amount_is_bad`.
     """

@@ -24,6 +24,12 @@ def growth(cur: str | Column, prior: str | Column) -> Column:
     return F.try_divide((cur - prior).cast("double"), F.abs(prior).cast("double"))
 
 
+def number(c: str | Column) -> Column:
+    """The value, or NULL where it is NaN: what is not a number counts as missing."""
+    c = _col(c)
+    return F.when(~F.isnan(c), c)
+
+
 def line_margin(profit: str | Column = "profit", sales: str | Column = "sales") -> Column:
-    """Profit over sales of one line, NULL at zero sales."""
-    return ratio(profit, sales)
+    """Profit over sales of one line, NULL at zero sales and where either is not a number."""
+    return ratio(number(profit), number(sales))

@@ -39,21 +39,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _symmetric(linked)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, component``: each node labelled with the smallest node of its component.
 
     ``edges`` has columns ``u`` and ``v`` (same orderable type); ``nodes`` (column
     ``node``) adds isolated nodes. Stops when a round leaves the edge set unchanged.
     """
     e = stage(_symmetric(edges), "components")
-    for _ in range(max_rounds):
+    while True:
         nxt = stage(_small_star(_large_star(e)), "components")
         unchanged = nxt.join(e, ["u", "v"], "left_anti").isEmpty() and e.join(nxt, ["u", "v"], "left_anti").isEmpty()
         e = nxt
         if unchanged:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy(F.col("u").alias("node")).agg(F.least(F.first("u"), F.min("v")).alias("component"))
     if nodes is not None:
         lone = nodes.select("node").distinct().join(labels, "node", "left_anti").withColumn("component", F.col("node"))

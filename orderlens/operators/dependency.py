@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.duplicates import all_present
-
 
 def joined_values(values: Column, sep: str = " | ") -> Column:
     """Distinct values sorted by code point and joined; NULL when there are none."""
@@ -19,7 +17,6 @@ def dependency_violations(
     keys: list[str],
     dependents: dict[str, str],
     list_values: dict[str, str] | None = None,
-    drop_null_keys: bool = False,
 ) -> DataFrame:
     """Key groups where any dependent column has more than one distinct non-NULL value.
 
@@ -29,10 +26,9 @@ def dependency_violations(
     the partial aggregation combines map-side even for a very hot key, then one
     small aggregation per key.
     """
-    base = df.where(all_present(keys)) if drop_null_keys else df
     aggs = [F.count_distinct(F.col(c)).alias(name) for name, c in dependents.items()]
     aggs += [joined_values(F.collect_set(F.col(c))).alias(name) for name, c in (list_values or {}).items()]
-    grouped = base.groupBy(*keys).agg(*aggs)
+    grouped = df.groupBy(*keys).agg(*aggs)
     cond = None
     for name in dependents:
         term = F.col(name) > 1

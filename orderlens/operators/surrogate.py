@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-MAX_BUCKETS = 512
+BUCKETS = 64  # fixed: the numbering must not depend on session settings
 
 
 def add_surrogate_key(
-    df: DataFrame, order_by: list[str], name: str = "id", buckets: int | None = None
+    df: DataFrame, order_by: list[str], name: str = "id", buckets: int = BUCKETS
 ) -> DataFrame:
     """Number rows 1..n, densely and deterministically.
 
@@ -24,12 +24,10 @@ def add_surrogate_key(
     The result does not depend on how the input is partitioned, so a rerun or a
     recomputed partition gives every row the same key.
     """
-    spark = df.sparkSession
     # enough buckets to split a hot date over many tasks, few enough that the offset
     # table (distinct first-column values x buckets) stays small
-    n_buckets = buckets or min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     lead, rest = order_by[0], order_by[1:]
-    bucket = F.pmod(F.xxhash64(*rest), F.lit(n_buckets)) if rest else F.lit(0)
+    bucket = F.pmod(F.xxhash64(*rest), F.lit(buckets)) if rest else F.lit(0)
     bucketed = df.withColumn("_bucket", bucket.cast("int"))
     within = Window.partitionBy(lead, "_bucket").orderBy(*rest) if rest else Window.partitionBy(lead, "_bucket").orderBy(lead)
     numbered = bucketed.withColumn("_pos", F.row_number().over(within))

@@ -208,7 +208,7 @@ def monthly_volume(spark: SparkSession, folder: str, raw: DataFrame | None = Non
 
 MONTHLY_VOLUME_SQL = f"""
 SELECT strftime({OD}, '%Y-%m') AS order_month, count(*) AS rows_,
-       CAST(round(sum(CAST(sales AS DECIMAL(13,4))), 2) AS DECIMAL(23,2)) AS sales
+       CAST(round(sum(CAST(sales AS DECIMAL(22,4))), 2) AS DECIMAL(23,2)) AS sales
 FROM order_rows GROUP BY 1
 """
 
@@ -419,8 +419,8 @@ def discount_bins(spark: SparkSession, folder: str, raw: DataFrame | None = None
 DISCOUNT_BINS_SQL = f"""
 SELECT round_even(discount * 10, 0) / 10 AS discount_bin, count(*) AS rows_,
        round(avg({MARGIN}), 3) AS avg_margin,
-       CAST(round(sum(CAST(sales AS DECIMAL(13,4))), 2) AS DECIMAL(23,2)) AS total_sales,
-       CAST(round(sum(CAST(profit AS DECIMAL(13,4))), 2) AS DECIMAL(23,2)) AS total_profit
+       CAST(round(sum(CAST(sales AS DECIMAL(22,4))), 2) AS DECIMAL(23,2)) AS total_sales,
+       CAST(round(sum(CAST(profit AS DECIMAL(22,4))), 2) AS DECIMAL(23,2)) AS total_profit
 FROM order_rows WHERE sales > 0 GROUP BY 1
 """
 

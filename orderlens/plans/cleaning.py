@@ -225,16 +225,20 @@ _BUILDS: dict[tuple[str, str], CleanBuild] = {}
 _BUILDS_LOCK = threading.Lock()
 
 
-def clean_build_for(spark: SparkSession, folder: str) -> CleanBuild:
+def clean_build_for(spark: SparkSession, folder: str, fresh: bool = False) -> CleanBuild:
     """The build over ``order_rows`` of a folder, kept in executor storage for reuse.
 
     Reports read the clean table many times; like the materialised table it stands for,
-    it is computed once per session (also when several threads ask at once). Lost
-    cached blocks are recomputed from the written stage table.
+    it is computed once per session (also when several threads ask at once); ``fresh``
+    builds it anew from the folder's present rows. Lost cached blocks are recomputed from
+    the written stage table.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     with _BUILDS_LOCK:
         build = _BUILDS.get(key)
+        if fresh and build is not None:
+            _release(_BUILDS.pop(key))
+            build = None
         if build is None:
             b = build_clean(order_rows(spark, folder))
             build = CleanBuild(b.clean.persist(), b.rejected, b.canon_names.persist(), b.canon_ids.persist())
@@ -247,12 +251,16 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return clean_build_for(spark, folder).clean
 
 
+def _release(build: CleanBuild) -> None:
+    for df in (build.clean, build.canon_names, build.canon_ids):
+        df.unpersist()
+
+
 def forget_builds() -> None:
     """Release cached builds (for long-lived sessions that re-read changed folders)."""
     with _BUILDS_LOCK:
         for b in _BUILDS.values():
-            for df in (b.clean, b.canon_names, b.canon_ids):
-                df.unpersist()
+            _release(b)
         _BUILDS.clear()
 
 
@@ -288,10 +296,10 @@ parsed_lines AS (
          o.order_date IS NOT NULL AND od IS NULL AS bad_od,
          o.ship_date IS NOT NULL AND sd IS NULL AS bad_sd,
          lpad(CAST(o.postal_code AS VARCHAR), 5, '0') AS pc,
-         CAST(o.sales AS DECIMAL(13,4)) AS s4,
+         CAST(o.sales AS DECIMAL(22,4)) AS s4,
          CAST(o.quantity AS BIGINT) AS q,
-         CAST(o.profit AS DECIMAL(13,4)) AS p4,
-         CAST(o.discount AS DECIMAL(13,4)) AS d4
+         CAST(o.profit AS DECIMAL(22,4)) AS p4,
+         CAST(o.discount AS DECIMAL(22,4)) AS d4
   FROM order_rows o LEFT JOIN canon_ids ci ON o.product_name = ci.product_name
 ),
 merged_groups AS (

@@ -42,10 +42,10 @@ def _target(spark: SparkSession, kind: str, folder: str, target: str | None) ->
 def build_clean_order_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build and store the clean table, the two canonical maps and the rejected groups.
 
-    Returns the stored clean table, read back.
+    Always builds anew from the folder's present rows. Returns the stored clean table, read back.
     """
     out = _target(spark, "clean_build", folder, target)
-    b = clean_build_for(spark, folder)
+    b = clean_build_for(spark, folder, fresh=True)
     tables = {"canonical_names": b.canon_names, "canonical_ids": b.canon_ids, "rejected": b.rejected, "clean": b.clean}
     _in_parallel([(lambda name=name, df=df: write_table(df, f"{out}/{name}")) for name, df in tables.items()])
     return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)

@@ -39,7 +39,7 @@ def headline_aggs() -> list[Column]:
         F.sum("profit").alias("total_profit"),
         ratio(F.sum("profit"), F.sum("sales")).alias("margin"),
         F.count_distinct("order_id").alias("orders"),
-        F.avg("discount").cast("double").alias("avg_discount"),
+        F.avg(F.col("discount").cast("double")).alias("avg_discount"),
     ]
 
 
@@ -170,8 +170,8 @@ def kpi_customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     whole = Window.partitionBy("customer_id")
     return daily.select(
         "customer_id", "order_date", "day_sales",
-        F.sum("day_sales").over(running).alias("cumulative_sales"),
-        F.sum("day_sales").over(whole).alias("lifetime_sales"),
+        F.sum("day_sales").over(running).cast("decimal(22,2)").alias("cumulative_sales"),
+        F.sum("day_sales").over(whole).cast("decimal(22,2)").alias("lifetime_sales"),
     )
 
 
@@ -230,7 +230,7 @@ def kpi_pareto_share(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
     top = top_n(totals, "product_id", "sales", n).agg(F.sum("sales").alias("top_sales")).scalar()
     whole = clean.agg(F.sum("sales").alias("total_sales")).withColumn("top_sales", top)
     return whole.select(
-        F.coalesce("top_sales", F.lit(0).cast("decimal(22,2)")).alias("top_sales"),
+        F.coalesce("top_sales", F.lit(0)).cast("decimal(22,2)").alias("top_sales"),
         F.coalesce("total_sales", F.lit(0).cast("decimal(22,2)")).alias("total_sales"),
         ratio("top_sales", "total_sales").alias("share"),
     )

@@ -124,7 +124,7 @@ def report_orders(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(spark, folder).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
         F.sum("profit").alias("profit"), ratio(F.sum("profit"), F.sum("sales")).alias("margin"),
-        F.avg("discount").cast("double").alias("avg_discount"), F.avg(days_to_ship()).cast("double").alias("ship_days"),
+        F.avg(F.col("discount").cast("double")).alias("avg_discount"), F.avg(days_to_ship()).cast("double").alias("ship_days"),
     )
 
 

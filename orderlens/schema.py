@@ -65,7 +65,7 @@ KEY_COLUMNS = [
 
 MONEY = T.DecimalType(12, 2)
 RATE = T.DecimalType(6, 4)
-WORK_AMOUNT = T.DecimalType(13, 4)  # amounts are summed at 4 decimals
+WORK_AMOUNT = T.DecimalType(22, 4)  # amounts are summed at 4 decimals; far wider than MONEY, so range rules judge them
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else v
     if isinstance(v, (decimal.Decimal, int)):
-        return float(v)
+        return decimal.Decimal(v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     return v
@@ -36,12 +36,15 @@ def _norm(v):
 def _sort_key(row):
     # floats sort by a coarse rounding so near-equal values from the two engines line up
     return tuple(
-        (0, "") if v is None else (1, round(v, 2)) if isinstance(v, float) else (2, str(v)) for v in row
+        (0, "") if v is None else (1, round(float(v), 2)) if isinstance(v, (float, decimal.Decimal)) else (2, str(v)) for v in row
     )
 
 
 def _close(a, b, rel: float) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, float) or isinstance(b, float):  # integers and decimals must be equal
+        if not all(isinstance(v, (float, decimal.Decimal)) for v in (a, b)):
+            return a == b
+        a, b = float(a), float(b)
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     return a == b
 
