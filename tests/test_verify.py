@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import approx as P
+from orderlens.plans import customers
 from orderlens.plans import slices as S
 from orderlens.plans import verify as V
 from orderlens.plans.cleaning import clean_build_for
@@ -14,6 +15,10 @@ QUERIES = [
     (V.verify_calendar_gaps, V.VERIFY_CALENDAR_GAPS_SQL),
     (V.verify_clean_build, V.VERIFY_CLEAN_BUILD_SQL),
     (S.filter_slices_kpis, S.FILTER_SLICES_KPIS_SQL),
+    (V.verify_clean_findings, V.VERIFY_CLEAN_FINDINGS_SQL),
+    (customers.kpi_customer_segments_migration, customers.KPI_CUSTOMER_SEGMENTS_MIGRATION_SQL),
+    (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
+    (customers.basket_product_pairs, customers.BASKET_PRODUCT_PAIRS_SQL),
     (V.clean_label_conflicts, V.CLEAN_LABEL_CONFLICTS_SQL),
 ]
 
