@@ -14,8 +14,8 @@ Steps, all lazy DataFrame transformations:
    text, an out-of-range number or an unreadable line are set aside with a reason.
 6. Number the clean rows (``clean_id``) in order of order date and key.
 
-The whole build costs one aggregation shuffle of the line table plus the joins to the
-two catalogue-sized maps, which adaptive execution broadcasts when they are small.
+The lines are shuffled once, for the merge. The two catalogue-sized maps are written first,
+so they are broadcast when they are small; larger ones are joined by shuffling.
 """
 
 from __future__ import annotations
@@ -210,8 +210,10 @@ def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
     for extra in sources[1:]:
         votes = votes.unionByName(extra.select("product_id", "product_name"))
         lines = lines.unionByName(normalize_lines(extra))
-    names = canonical_names(votes)
-    ids = canonical_ids(votes)
+    # written before the joins: the planner then knows their size and broadcasts small maps
+    # without shuffling the lines first
+    names = stage(canonical_names(votes), "canonical_names")
+    ids = stage(canonical_ids(votes), "canonical_ids")
     merged = merge_lines(resolve_product_ids(lines, ids), names)
     # One stage boundary: the checked groups are written once to the shared folder, so
     # the clean rows, the rejected groups and both halves of the numbering read them
