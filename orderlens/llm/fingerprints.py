@@ -1,6 +1,6 @@
 """Document fingerprints that tell which paragraphs differ between two versions.
 
-A text is cut into paragraphs, and long paragraphs into pieces of at most 150 characters. Each
+A text is cut into paragraphs, and long paragraphs into pieces of at most 250 characters. Each
 piece has a 64-bit digest whose lower half is a hash of its upper half, so a digest proves
 itself. The fingerprint is an invertible Bloom lookup table: every digest is added to one cell in
 each of three rows, and a cell holds the number of its digests and their XOR.
@@ -24,7 +24,7 @@ from orderlens.llm.joins import small_side
 from orderlens.session import stage
 from orderlens.sources.tables import read_table
 
-PIECE = r"[^\n]{1,150}"
+PIECE = r"[^\n]{1,250}"
 WIDTH = 8  # cells in each of a table's three rows
 GROUP_WIDTHS = (8, 16, 32, 64)
 GROUP_PIECES = 6
@@ -92,12 +92,16 @@ def peeled(difference: Column, width: int = WIDTH, rounds: int = ROUNDS) -> Colu
         return F.transform(cells, rest)
 
     def step(state: Column, _: Column) -> Column:
+        def move(known: Column) -> Column:
+            more = F.size(known) > 0
+            cells = F.when(more, without(state.cells, known)).otherwise(state.cells)
+            return F.struct(cells.alias("cells"), (state.found + F.size(known)).alias("found"), more.alias("more"))
+
         known = F.array_distinct(F.filter(state.cells, single))
-        move = lambda k: F.when(F.size(k) == 0, state).otherwise(F.struct(without(state.cells, k).alias("cells"), (state.found + F.size(k)).alias("found")))
-        return _let(known, move).cast(kind)
+        return F.when(state.more, _let(known, move)).otherwise(state).cast(kind)
 
-    kind = f"struct<cells: {_CELLS}, found: int>"
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found")).cast(kind)
+    kind = f"struct<cells: {_CELLS}, found: int, more: boolean>"
+    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("more")).cast(kind)
     finish = lambda state: F.when(~F.exists(state.cells, lambda c: (c.n != 0) | (c.digests != 0)), state.found)
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step, finish)
 
