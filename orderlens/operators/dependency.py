@@ -22,13 +22,13 @@ def dependency_violations(
 
     ``dependents`` maps an output count name to a column; ``list_values`` maps an output
     name to a column whose distinct values are listed (sorted, joined with ``' | '``).
-    Distinct counts are taken in two steps: distinct (key, value) pairs first, which
-    the partial aggregation combines map-side even for a very hot key, then one
-    small aggregation per key.
+    Rows are first reduced to their distinct keys and values, which combines map-side even
+    for a very hot key; several distinct counts then multiply only those few rows.
     """
+    used = dict.fromkeys([*keys, *dependents.values(), *(list_values or {}).values()])
     aggs = [F.count_distinct(F.col(c)).alias(name) for name, c in dependents.items()]
     aggs += [joined_values(F.collect_set(F.col(c))).alias(name) for name, c in (list_values or {}).items()]
-    grouped = df.groupBy(*keys).agg(*aggs)
+    grouped = df.select(*used).distinct().groupBy(*keys).agg(*aggs)
     cond = None
     for name in dependents:
         term = F.col(name) > 1
