@@ -33,7 +33,8 @@ from orderlens.sources.tables import read_table
 
 LENGTH = 400
 KEY_BYTES = 200
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
+SCAN_BYTES = 1 << 19
 
 _SEGMENT = ["key", "digest", "size"]
 
@@ -60,7 +61,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = LENGTH - KEY_BYTES + 1
     for batch in batches:
         data, offsets = ta.utf8_buffer(batch.column("text"))
-        for first, last in ta.blocks(offsets):
+        for first, last in ta.blocks(offsets, SCAN_BYTES):
             base = offsets[first]
             text, own = data[base : offsets[last]], offsets[first : last + 1] - base
             if len(text) < LENGTH:
@@ -255,7 +256,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     mixed = classes.groupBy("key").agg(F.count("*").alias("texts"), F.sum("size").alias("bytes"), F.max("inner").alias("inner"))
     unsettled = classes.select(*_SEGMENT, "first").join(mixed.filter("texts > 1 or inner").select("key", "bytes"), "key")
     wanted = unsettled.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(*_SEGMENT, "first.start")).alias("wanted"))
-    cut = documents.join(small_side(stage(wanted, "wanted-segments"), 100_000), "doc_id").select("text", "wanted")
+    cut = documents.join(wanted, "doc_id").select("text", "wanted")
     pieces = stage(cut.mapInArrow(_cut_out, "key long, digest long, size long, bytes binary"), "segment-bytes")
     wide = small_side(stage(mixed.filter(F.col("bytes") > 2 * BLOCK_BYTES).select("key"), "wide-keys"))
     found = pieces.join(wide, "key", "left_anti").repartition("key").sortWithinPartitions("key").mapInArrow(_search, "key long, digest long, size long, begin long, end long")
@@ -267,7 +268,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges")
     )
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<begin: long, end: long>>, kept binary"
-    return documents.join(small_side(stage(ranges, "ranges"), 100_000), "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(_without, schema)
+    return documents.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(_without, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
