@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm import text_arrays as ta
@@ -213,7 +213,10 @@ def _counted(pieces: DataFrame) -> DataFrame:
     """The same as :func:`_search`, by counting the digest of every string."""
     strings = stage(pieces.mapInArrow(_strings, "key long, digest long, size long, strings array<long>"), "strings").select(*_SEGMENT, F.posexplode("strings").alias("begin", "string"))
     again = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    return strings.join(again, "string").select(*_SEGMENT, F.col("begin").cast("long").alias("begin"), (F.col("begin") + LENGTH).cast("long").alias("end"))
+    found = strings.join(again, "string")
+    run = F.col("begin") - F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy("begin"))  # equal for neighbouring starts
+    runs = found.withColumn("run", run).groupBy(*_SEGMENT, "run")
+    return runs.agg(F.min("begin").cast("long").alias("begin"), (F.max("begin") + LENGTH).cast("long").alias("end")).drop("run")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
