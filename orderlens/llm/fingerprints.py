@@ -7,8 +7,7 @@ each of three rows, and a cell holds the number of its digests and their XOR.
 
 Subtracting one table from another leaves only the digests that differ. A cell with a single
 one shows it; taking that digest out of its other cells uncovers more, until all are known
-(peeling). If the fingerprints hold too many differences for that, the digests are dealt into
-groups of a few, each with a table of its own, and a group that still fails gets a larger one.
+(peeling). If peeling gets stuck, the digests themselves are compared, so the count is always whole.
 
 All of this is Spark SQL; each document is compared within its own row.
 """
@@ -26,10 +25,7 @@ from orderlens.sources.tables import read_table
 
 PIECE = r"[^\n]{1,250}"
 WIDTH = 8  # cells in each of a table's three rows
-GROUP_WIDTHS = (8, 16, 32, 64)
-GROUP_PIECES = 6
 ROUNDS = 12
-GROUP_ROUNDS = 4
 
 _LOWER_HALF = 0xFFFFFFFF
 _CELLS = "array<struct<n: int, digests: bigint>>"
@@ -106,22 +102,10 @@ def peeled(difference: Column, width: int = WIDTH, rounds: int = ROUNDS) -> Colu
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step, finish)
 
 
-def _by_groups(a: Column, b: Column) -> Column:
-    """The number of digests that differ, counted group by group, each in a table that is large enough."""
-    groups = F.ceil((F.size(a) + F.size(b)) / F.lit(GROUP_PIECES)).cast("int")
-    member = lambda digests, g: F.filter(digests, lambda d: F.shiftrightunsigned(d, 34) % groups == g)
-
-    def differing(g: Column) -> Column:
-        attempt = lambda own, width: peeled(_minus(table(own.a, width), table(own.b, width)), width, GROUP_ROUNDS)
-        return _let(F.struct(member(a, g).alias("a"), member(b, g).alias("b")), lambda own: F.coalesce(*(attempt(own, w) for w in GROUP_WIDTHS)))
-
-    return F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), differing), F.lit(0), lambda total, n: total + n)
-
-
 def likeness(a: Column, b: Column) -> Column:
     """Share of pieces in common, 0 to 1, of two structs of ``digests`` and their ``cells``."""
     size = F.size(a.digests) + F.size(b.digests)
-    differing = F.coalesce(peeled(_minus(a.cells, b.cells)), _by_groups(a.digests, b.digests), size)
+    differing = F.coalesce(peeled(_minus(a.cells, b.cells)), size - 2 * F.size(F.array_intersect(a.digests, b.digests)))
     return F.when(size == 0, 1.0).otherwise(1 - differing / size)
 
 
