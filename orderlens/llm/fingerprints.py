@@ -1,9 +1,10 @@
-"""Document fingerprints that tell which paragraphs differ between two versions.
+"""Document fingerprints that tell how much of the text two versions have in common.
 
-A text is cut into paragraphs, and long paragraphs into pieces of at most 250 characters. Each
-piece has a 64-bit digest whose lower half is a hash of its upper half, so a digest proves
-itself. The fingerprint is an invertible Bloom lookup table: every digest is added to one cell in
-each of three rows, and a cell holds the number of its digests and their XOR.
+A text is cut into pieces of about four words. The words themselves decide where a piece ends, so
+an insertion moves no cut but those beside it. Each piece has a 64-bit digest whose lower half is a
+hash of its upper half, so a digest proves itself. The fingerprint is an invertible Bloom lookup
+table: every digest is added to one cell in each of three rows, and a cell holds the number of its
+digests and their XOR.
 
 Subtracting one table from another leaves only the digests that differ. A cell with a single
 one shows it; taking that digest out of its other cells uncovers more, until all are known
@@ -23,7 +24,12 @@ from orderlens.llm.joins import small_side
 from orderlens.session import stage
 from orderlens.sources.tables import read_table
 
-PIECE = r"[^\n]{1,250}"
+# A word with the space after it; unspaced runs of over 40 characters are taken one by one
+WORD = r"(?<!\S)\S{1,40}+(?!\S)\s*|\S\s*|\s+"
+WORDS_PER_PIECE = 4
+CHARACTERS_PER_PIECE = 16  # in unspaced runs
+CUT = "\0"  # one in the text itself is a cut like any other
+PIECE = r"[^\x00]{1,250}"
 WIDTH = 8  # cells in each of a table's three rows
 ROUNDS = 12
 
@@ -40,11 +46,26 @@ def _proof(upper: Column) -> Column:
     return F.xxhash64(upper).bitwiseAND(F.lit(_LOWER_HALF))
 
 
+def pieces(text: Column) -> Column:
+    """A text's pieces in order, each ending where a hash of its last words says so or a word keeps repeating."""
+
+    def marked(words: Column) -> Column:
+        def mark(word: Column, at: Column) -> Column:
+            before = [F.get(words, at - k) for k in (1, 2, 3)]
+            ends = F.when(F.length(word) > 1, F.xxhash64(word, before[0]) % WORDS_PER_PIECE == 0).otherwise(F.xxhash64(word, *before) % CHARACTERS_PER_PIECE == 0)
+            repeats = (word == before[0]) & (word == before[1]) & (word == before[2])
+            return F.when(ends | repeats, F.concat(word, F.lit(CUT))).otherwise(word)
+
+        return F.array_join(F.transform(words, mark), "")
+
+    return F.regexp_extract_all(_let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), marked), F.lit(PIECE), F.lit(0))
+
+
 def piece_digests(text: Column) -> Column:
     """The distinct digests of a text's pieces."""
     upper = lambda piece: F.shiftrightunsigned(F.xxhash64(piece), 32)
     digest = lambda piece: _let(upper(piece), lambda h: F.shiftleft(h, 32).bitwiseOR(_proof(h)))
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), digest))
+    return F.array_distinct(F.transform(pieces(text), digest))
 
 
 def _cell(digest: Column, row: int, width: int) -> Column:
