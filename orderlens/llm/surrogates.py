@@ -64,7 +64,8 @@ PATTERNS = {
 _any_of = lambda *kinds: "|".join(f"(?:{PATTERNS[k]})" for k in kinds)
 # What starts with a letter is only tried where a word starts, names only at capitals
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{_any_of('email', 'secret')}|(?=\p{{Lu}})(?:{_any_of('key', 'iban', 'name')}))|(?=[\d+(])(?:{_any_of('ip', 'phone', 'number')})"
-_HINT = rf"[0-9]|(?=\p{{Lu}})(?:(?:{_TITLES})\.?|{_KNOWN['f']}|{_KNOWN['m']}) \p{{Lu}}"
+# Every match has one of these: a digit, an @, the start of a cloud key, or a title or given name before a capital
+_HINT = rf"[0-9@]|AKIA|(?=\p{{Lu}})(?:(?:{_TITLES})\.?|{_KNOWN['f']}|{_KNOWN['m']}) \p{{Lu}}"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
