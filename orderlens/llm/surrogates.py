@@ -51,13 +51,27 @@ _KNOWN = {g: "|".join(GIVEN_NAMES["latin"][g] + GIVEN_NAMES["cyrillic"][g]) for
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 
+# National phone numbers of 9 to 11 digits, by their usual groups
+_either = lambda form, separators: "|".join(form.replace("_", s) for s in separators)
+_NATIONAL = "|".join([
+    _either(r"(?:1_)?[2-9]\d{2}_\d{3}_\d{4}", [" ", "-", r"\."]),  # 555-123-4567
+    _either(r"0\d(?:_\d{2}){4}", [" ", "-", r"\.", "/"]),  # 06 12 34 56 78
+    r"(?=0(?:[ /-]?\d){8,10}(?!\d))0\d{1,4}[ /-]\d{5,8}",  # 030 1234567
+    r"(?!\d\d[ /-]\d\d[ /-](?:19|20)\d\d(?!\d))(?=0(?:[ /-]?\d){8,10}(?!\d))0\d{1,4}[ /-]\d{2,4}(?:[ -]\d{2,4}){1,3}",  # 0171 234 5678, but no date and hour
+    _either(r"[6-9]\d{2}(?:(?:_\d{3}){2}|(?:_\d{2}){3})|9\d_\d{3}_\d{2}_\d{2}", [" ", "-"]),  # 612 34 56 78
+    r"8[ -]\d{3}[ -]\d{3}[ -]\d{2}[ -]\d{2}",  # 8 912 345-67-89
+])
+_LONGER = r"\d(?:[ -]?\d){12,18}(?![ -]?\d)"  # a card or account number
+
 PATTERNS = {
     "secret": rf"{_SECRET}(?=[^\s\"']*\d)[^\s\"']{{6,}}",
     "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)*\.\p{{L}}{{2,}}",
     "key": r"(?<![A-Z0-9])AKIA[0-9A-Z]{16}(?![A-Z0-9])",
     "iban": r"(?<![A-Z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|\+\d{1,3}[ .-]\d(?:[ .-]\d{2,4}){2,4}(?!\d)"
+    rf"|(?<![\p{{L}}\d+])(?<!\d[./-])(?!{_LONGER})(?:{_NATIONAL})(?![./-]?\d)",
     "number": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?<!\p{{L}})(?:(?:{_TITLES})\.? {_NAME}(?: {_NAME})?|(?:{_KNOWN['f']}|{_KNOWN['m']}) {_NAME})(?!\p{{L}})",
 }
@@ -137,6 +151,7 @@ def surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
     def drawn(digest: Column) -> Column:
         octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (F.pmod(F.xxhash64(digest, i), F.lit(254)) + 1).cast("string")), ".")
         kept = F.regexp_extract(value, r"^(AKIA|\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d\d[ A-Z0-9]{12}))", 1)  # issuer and country codes
+        kept = F.when((kind == "phone") & value.startswith("0"), "0").otherwise(kept)  # trunk prefix
         ending = F.when(kind == "email", F.regexp_extract(value, r"\.\p{L}+$", 0)).otherwise("")
         middle = F.substring(value, F.length(kept) + 1, F.length(value) - F.length(kept) - F.length(ending))
         shaped = F.concat(kept, _same_shape(middle, digest, value.rlike(r"^(?:[0-9a-f]+|[0-9A-F]+)$")), ending)
