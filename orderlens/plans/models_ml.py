@@ -66,21 +66,43 @@ def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classify_losses(clean_lines(spark, folder))
 
 
+def _newer_regions(monthly: DataFrame, full: DataFrame) -> DataFrame:
+    """Month shares and projected year of the regions that have no complete year."""
+    total = monthly.groupBy("year", "month").agg(F.sum("sales").alias("sales"))
+    years = total.groupBy("year").agg(F.sum("sales").alias("year_sales"), F.count(F.lit(1)).alias("months")).where(F.col("months") == 12)
+    usual = total.join(years, "year").groupBy("month").agg(F.avg(F.try_divide("sales", "year_sales")).alias("usual"))
+    share = F.coalesce("usual", F.lit(1 / 12)).alias("share")  # even months while no year is complete
+
+    first_of = F.make_date("year", "month", F.lit(1))
+    regions = monthly.groupBy("region").agg(F.min(first_of).alias("since"), F.sum("sales").alias("sales")).join(full.select("region"), "region", "left_anti")
+    until = monthly.agg(F.max(first_of)).scalar()
+    open_months = regions.withColumn("until", until).select("region", "sales", F.explode(F.expr("sequence(since, until, interval 1 month)")).alias("start"))
+    projected = (
+        open_months.select("region", "sales", F.month("start").alias("month")).join(usual, "month", "left").select("region", "sales", share)
+        .groupBy("region").agg(F.greatest(F.lit(0.0), F.try_divide(F.first("sales"), F.sum("share"))).alias("year_forecast"))
+    )
+    calendar = projected.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    return calendar.join(usual, "month", "left").select("region", "month", share, "year_forecast", F.lit(0).cast("bigint").alias("years"))
+
+
 def seasonal_forecast(clean: DataFrame, horizon_year: int | None = None) -> DataFrame:
     """Next year's monthly sales per region: a linear trend of yearly totals times month shares.
 
     Per region, the yearly sales of the complete years are fitted with a straight line
     (``regr_slope`` / ``regr_intercept``) and projected one year ahead; each calendar
     month receives its mean share of the year's sales over the history. With one year
-    of history the projection is that year's total. All steps are aggregates over the
-    monthly table, which has one row per region and month.
+    of history the projection is that year's total. A region without a complete year gets
+    the month shares of all regions together, and as its year the sales since its first
+    month divided by the share of a year that those months usually bring; its
+    ``history_years`` is 0. All steps are aggregates over the monthly table, which has one
+    row per region and month.
     """
     monthly = clean.groupBy("region", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.sum("sales").cast("double").alias("sales")
     )
     yearly = monthly.groupBy("region", "year").agg(F.sum("sales").alias("year_sales"), F.count(F.lit(1)).alias("months"))
     full = yearly.where(F.col("months") == 12)
-    last_full = full.agg(F.max("year")).scalar()
+    last_full = F.coalesce(full.agg(F.max("year")).scalar(), monthly.agg(F.max("year")).scalar())
     trend = full.groupBy("region").agg(
         F.regr_slope("year_sales", "year").alias("slope"), F.regr_intercept("year_sales", "year").alias("intercept"),
         F.avg("year_sales").alias("mean_year"), F.count(F.lit(1)).alias("years"),
@@ -98,7 +120,8 @@ def seasonal_forecast(clean: DataFrame, horizon_year: int | None = None) -> Data
             F.when(F.col("years") >= 2, F.col("intercept") + F.col("slope") * target).otherwise(F.col("mean_year")),
         ).alias("year_forecast"),
     )
-    return shares.join(projected, "region").select(
+    newer = _newer_regions(monthly, full).withColumn("forecast_year", target)
+    return shares.join(projected, "region").unionByName(newer, allowMissingColumns=True).select(
         "region",
         F.make_date(F.col("forecast_year"), F.col("month"), F.lit(1)).alias("month_start"),
         (F.col("year_forecast") * F.col("share")).alias("forecast_sales"),

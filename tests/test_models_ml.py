@@ -72,3 +72,27 @@ def test_forecast_beats_last_year_on_held_out_year(spark):
     ).first()
     assert err.n >= 40
     assert err.model < err.naive
+
+
+def test_forecast_of_a_region_without_a_full_year(spark):
+    """North sells 100 a month for two years; South opens in March of the second and sells 50."""
+    import datetime as dt
+
+    from orderlens.plans.models_ml import seasonal_forecast
+
+    lines = [("North", dt.date(y, m, 5), 100.0) for y in (2015, 2016) for m in range(1, 13)]
+    lines += [("South", dt.date(2016, m, 9), 50.0) for m in range(3, 13)]
+    rows = seasonal_forecast(spark.createDataFrame(lines, "region string, order_date date, sales double")).collect()
+    south = [r for r in rows if r.region == "South"]
+    assert sorted(r.month_start for r in south) == [dt.date(2017, m, 1) for m in range(1, 13)]
+    assert {r.history_years for r in south} == {0}
+    assert abs(sum(r.forecast_sales for r in south) - 600) < 30
+    assert len(rows) == 24
+
+    alone = seasonal_forecast(spark.createDataFrame(lines[24:], "region string, order_date date, sales double")).collect()
+    assert len(alone) == 12 and all(abs(r.forecast_sales - 50) < 1e-6 for r in alone)
+
+
+def test_forecast_covers_every_region(spark, small_dir):
+    regions = {r.region for r in clean_lines(spark, small_dir).select("region").distinct().collect()}
+    assert {r.region for r in forecast_monthly_sales(spark, small_dir).collect()} == regions
