@@ -1,6 +1,6 @@
 """Replace personal data and secrets by realistic surrogates.
 
-Detected are e-mail and IPv4 addresses, phone numbers, card and other account numbers (13 to
+Detected are e-mail and IP addresses, phone numbers, card and other account numbers (13 to
 19 digits), social security numbers, IBANs, cloud access keys, assigned secrets such as
 ``password=...``, and names of persons after a title or with a known given name.
 
@@ -16,6 +16,7 @@ itself a value of the corpus, is drawn again, so different values stay different
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,16 @@ TITLES = {
 }
 GIVEN_NAMES = {
     "latin": {
-        "f": ["Alice", "Barbara", "Carmen", "Charlotte", "Elena", "Emma", "Hannah", "Ingrid", "Jane", "Julia", "Laura", "Lucía", "Maria", "Mary", "Sarah", "Sophie"],
-        "m": ["Andrew", "Carlos", "David", "Hans", "James", "Javier", "John", "Klaus", "Louis", "Martin", "Michael", "Paul", "Peter", "Pierre", "Robert", "Thomas"],
+        "f": [
+            "Alice", "Amanda", "Anna", "Barbara", "Camille", "Carmen", "Catherine", "Charlotte", "Claudia", "Deborah", "Elena", "Elizabeth", "Emily", "Emma", "Hannah", "Heike", "Helen",
+            "Ingrid", "Isabel", "Jane", "Jennifer", "Jessica", "Julia", "Karen", "Laura", "Linda", "Lisa", "Lucía", "Margaret", "Maria", "María", "Mary", "Michelle", "Monika", "Nancy",
+            "Patricia", "Sabine", "Sandra", "Sarah", "Sophie", "Stephanie", "Susan", "Ursula", "Valérie",
+        ],
+        "m": [
+            "Alejandro", "Andreas", "Andrew", "Anthony", "Antoine", "Brian", "Carlos", "Charles", "Christopher", "Daniel", "David", "Edward", "François", "George", "Hans", "James", "Javier",
+            "John", "Joseph", "José", "Juan", "Jürgen", "Kevin", "Klaus", "Louis", "Manuel", "Martin", "Matthew", "Michael", "Nicolas", "Paul", "Peter", "Pierre", "Richard", "Robert",
+            "Ronald", "Stefan", "Steven", "Thomas", "Timothy", "William", "Wolfgang",
+        ],
     },
     "cyrillic": {
         "f": ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
@@ -47,9 +56,11 @@ SURNAME_PARTS = {
 _WORD = r"[\p{L}\p{N}._%+-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _TITLES = "|".join(TITLES["f"] + TITLES["m"])
-_KNOWN = {g: "|".join(GIVEN_NAMES["latin"][g] + GIVEN_NAMES["cyrillic"][g]) for g in "fm"}
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_given = lambda g: GIVEN_NAMES["latin"][g] + GIVEN_NAMES["cyrillic"][g]
+_KNOWN = {g: "|".join(_given(g) + [name.upper() for name in _given(g)]) for g in "fm"}
+_NAME = r"(?:\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?|\p{Lu}{2,30}+(?!\p{L}))"
 _SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
+_PASSWORD = r"(?i:password|passwd|pwd)\s{0,3}=\s{0,3}[\"']?"  # what follows needs no digit
 
 # National phone numbers of 9 to 11 digits, by their usual groups
 _either = lambda form, separators: "|".join(form.replace("_", s) for s in separators)
@@ -64,8 +75,10 @@ _NATIONAL = "|".join([
 _LONGER = r"\d(?:[ -]?\d){12,18}(?![ -]?\d)"  # a card or account number
 
 PATTERNS = {
-    "secret": rf"{_SECRET}(?=[^\s\"']*\d)[^\s\"']{{6,}}",
-    "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)*\.\p{{L}}{{2,}}",
+    "secret": rf"{_SECRET}(?=[^\s\"']*\d)[^\s\"']{{6,}}|{_PASSWORD}[^\s\"'()]{{4,}}",
+    "ipv6": r"(?<![\p{L}\p{N}:])(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])",
+    # a host name has 127 labels at most; the bound also keeps the search off the stack
+    "email": rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++){{0,126}}\.\p{{L}}{{2,}}",
     "key": r"(?<![A-Z0-9])AKIA[0-9A-Z]{16}(?![A-Z0-9])",
     "iban": r"(?<![A-Z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
@@ -77,9 +90,9 @@ PATTERNS = {
 }
 _any_of = lambda *kinds: "|".join(f"(?:{PATTERNS[k]})" for k in kinds)
 # What starts with a letter is only tried where a word starts, names only at capitals
-ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{_any_of('email', 'secret')}|(?=\p{{Lu}})(?:{_any_of('key', 'iban', 'name')}))|(?=[\d+(])(?:{_any_of('ip', 'phone', 'number')})"
-# Every match has one of these: a digit, an @, the start of a cloud key, or a title or given name before a capital
-_HINT = rf"[0-9@]|AKIA|(?=\p{{Lu}})(?:(?:{_TITLES})\.?|{_KNOWN['f']}|{_KNOWN['m']}) \p{{Lu}}"
+ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{_any_of('ipv6', 'email', 'secret')}|(?=\p{{Lu}})(?:{_any_of('key', 'iban', 'name')}))|(?=[\d+(])(?:{_any_of('ip', 'phone', 'number')})"
+# Every match has one of these: a digit, an @, the start of a cloud key, a password, or a title or given name before a capital
+_HINT = rf"[0-9@]|AKIA|{_PASSWORD}|(?=\p{{Lu}})(?:(?:{_TITLES})\.?|{_KNOWN['f']}|{_KNOWN['m']}) \p{{Lu}}"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -154,7 +167,7 @@ def surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
         kept = F.when((kind == "phone") & value.startswith("0"), "0").otherwise(kept)  # trunk prefix
         ending = F.when(kind == "email", F.regexp_extract(value, r"\.\p{L}+$", 0)).otherwise("")
         middle = F.substring(value, F.length(kept) + 1, F.length(value) - F.length(kept) - F.length(ending))
-        shaped = F.concat(kept, _same_shape(middle, digest, value.rlike(r"^(?:[0-9a-f]+|[0-9A-F]+)$")), ending)
+        shaped = F.concat(kept, _same_shape(middle, digest, value.rlike(r"^(?:[0-9a-f:]+|[0-9A-F:]+)$")), ending)
         return (
             F.when(kind == "ip", octets)
             .when(kind == "number", _number(value, digest))
@@ -162,12 +175,16 @@ def surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
             .otherwise(shaped)
         )
 
-    return _let(F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 256), drawn)
+    named = F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string"))
+    # a name in capitals gets the capitals of the surrogate that it has otherwise
+    capitals = kind.isin("given_f", "given_m", "surname") & value.rlike(r"^\p{Lu}{2,}$")
+    usual = F.concat_ws("|", F.lit(key), kind, F.initcap(F.lower(value)), attempt.cast("string"))
+    return F.when(capitals, F.upper(_let(F.sha2(usual, 256), drawn))).otherwise(_let(F.sha2(named, 256), drawn))
 
 
 def _kind(match: Column) -> Column:
     kind = F.lit("name")
-    for name in ("phone", "number", "ip", "iban", "key", "email", "secret"):
+    for name in ("phone", "number", "ip", "ipv6", "iban", "key", "email", "secret"):
         kind = F.when(match.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
@@ -235,6 +252,9 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("__found", _found(F.col("text"))).withColumn("text", text).select(*documents.columns)
 
 
-def documents_without_private_data(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
-    """Every row of ``documents`` with surrogates in place of private data; pass a secret ``key`` of your own."""
-    return with_surrogates(read_table(spark, folder, "documents"), key).select("doc_id", "text")
+def documents_without_private_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every row of ``documents`` with surrogates in place of private data.
+
+    Pass a secret ``key`` of your own to get the same surrogates in every run; else it is drawn at random.
+    """
+    return with_surrogates(read_table(spark, folder, "documents"), key or secrets.token_hex(32)).select("doc_id", "text")
