@@ -7,15 +7,17 @@ result is written as Parquet and read again, so a lost executor never repeats ea
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm import bpe_codec, decontamination, near_duplicates, quality_model, surrogates
 from orderlens.llm.joins import small_side
 from orderlens.session import stage
 from orderlens.sources.tables import read_table
 
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "change-me")
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates; set SURROGATE_KEY to a secret of your own."""
-    return surrogates.with_surrogates(docs, SURROGATE_KEY)
+    """Replace personal data and secrets by surrogates; set SURROGATE_KEY to keep these the same in all runs."""
+    return surrogates.with_surrogates(docs, SURROGATE_KEY).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
