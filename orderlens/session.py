@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Version of the stored layout of incremental jobs (streams, upsert). Bumped when that
 # layout changes, so a job never resumes from state written in an older layout.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def state_dir(spark: SparkSession, *parts: str) -> str:
