@@ -196,6 +196,7 @@ class CleanBuild:
     rejected: DataFrame
     canon_names: DataFrame
     canon_ids: DataFrame
+    groups: DataFrame  # all merged groups, clean and rejected, with ``lines`` and ``reason``
 
 
 def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
@@ -220,7 +221,7 @@ def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
     # instead of each re-running the merge; it also cuts the lineage for recovery.
     checked = stage(with_reasons(merged), "merged_groups")
     valid, rejected = split_checked(checked)
-    return CleanBuild(with_clean_types(valid), rejected, names, ids)
+    return CleanBuild(with_clean_types(valid), rejected, names, ids, checked)
 
 
 _BUILDS: dict[tuple[str, str], CleanBuild] = {}
@@ -243,7 +244,7 @@ def clean_build_for(spark: SparkSession, folder: str, fresh: bool = False) -> Cl
             build = None
         if build is None:
             b = build_clean(order_rows(spark, folder))
-            build = CleanBuild(b.clean.persist(), b.rejected, b.canon_names.persist(), b.canon_ids.persist())
+            build = CleanBuild(b.clean.persist(), b.rejected, b.canon_names.persist(), b.canon_ids.persist(), b.groups)
             _BUILDS[key] = build
     return build
 

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from orderlens.plans import audit, business, reports
 from orderlens.plans.cleaning import clean_build_for
-from orderlens.schema import CLEAN_COLUMNS
-from orderlens.session import work_dir
+from orderlens.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from orderlens.session import stage, work_dir
+from orderlens.sources import versions
+from orderlens.sources.csv import read_export
 from orderlens.sources.tables import order_rows
 from orderlens.sources.writers import folder_slug, write_csv, write_partitioned, write_table
 
@@ -51,6 +53,22 @@ def build_clean_order_lines(spark: SparkSession, folder: str, target: str | None
     return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
+def import_csv_export(spark: SparkSession, export: str, target: str | None = None) -> DataFrame:
+    """Load headed CSV files of order lines, audit them and build the clean table from them.
+
+    Below the target, ``order_rows.parquet`` holds the imported rows, ``quarantine`` the records that
+    could not be read, with the reason, ``audit`` the findings and ``scorecard`` their counts,
+    and ``clean``, ``rejected`` and the canonical maps the build. The target is a source folder for
+    all other queries. Returns the clean table, read back.
+    """
+    out = _target(spark, "csv_import", export, target)
+    records = stage(read_export(spark, export), "csv_records")
+    write_table(records.where("reason is null").select(*RAW_COLUMNS), f"{out}/order_rows.parquet")
+    write_table(records.where("reason is not null").select("record", "reason"), f"{out}/quarantine")
+    write_table(audit_scorecard(spark, out, f"{out}/audit"), f"{out}/scorecard")
+    return build_clean_order_lines(spark, out, out)
+
+
 def clean_canonical_names(spark: SparkSession, folder: str) -> DataFrame:
     """The most common product name per product ID, voted over raw rows."""
     return clean_build_for(spark, folder).canon_names
@@ -69,12 +87,21 @@ def clean_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_clean_partitioned(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the clean table partitioned by order year, sorted by region, state and city.
 
-    Reports filtering on a year read only that year's folder. Returns the folder read back.
+    Reports filtering on a year read only that year's folder. Each run writes a folder of its own
+    below the target and publishes it last, so readers (:func:`clean_by_year`) see the old table
+    or the new one, whenever a run stops. Returns the new one.
     """
     out = _target(spark, "clean_by_year", folder, target)
     clean = clean_build_for(spark, folder).clean.withColumn("order_year", F.year("order_date"))
-    write_partitioned(clean, out, ["order_year"], ["region", "state", "city"])
-    return spark.read.parquet(out).select(*CLEAN_COLUMNS, "order_year")
+    path = versions.new_folder(out)
+    write_partitioned(clean, path, ["order_year"], ["region", "state", "city"])
+    versions.publish(spark, out, {"path": path})
+    return clean_by_year(spark, out)
+
+
+def clean_by_year(spark: SparkSession, target: str) -> DataFrame:
+    """The table last published by :func:`materialize_clean_partitioned`."""
+    return spark.read.parquet(versions.version(spark, target)["path"]).select(*CLEAN_COLUMNS, "order_year")
 
 
 REPORT_TABLES = reports.REPORTS
