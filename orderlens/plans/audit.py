@@ -22,6 +22,7 @@ from orderlens.operators.profiling import frequencies, label_conflicts as label_
 from orderlens.operators.profiling import null_counts as null_count_row
 from orderlens.operators.profiling import rule_counts, spelling_variants
 from orderlens.schema import RAW_COLUMNS
+from orderlens.session import stage
 from orderlens.sources.tables import order_rows
 
 # DuckDB text of the M/d/yyyy date parse, for the reference SQL.
@@ -407,7 +408,7 @@ LIMIT 200
 
 def discount_bins(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Profitability of lines with positive sales by discount rounded to the nearest tenth."""
-    raw = _raw(spark, folder, raw).where(F.col("sales") > 0)
+    raw = _raw(spark, folder, raw).where((F.col("sales") > 0) & ~F.isnan("sales"))
     return raw.groupBy((F.bround(F.col("discount") * 10, 0) / 10).alias("discount_bin")).agg(
         F.count(F.lit(1)).alias("rows_"),
         F.round(F.avg(line_margin()), 3).alias("avg_margin"),
@@ -421,7 +422,7 @@ SELECT round_even(discount * 10, 0) / 10 AS discount_bin, count(*) AS rows_,
        round(avg({MARGIN}), 3) AS avg_margin,
        CAST(round(sum(CAST(sales AS DECIMAL(22,4))), 2) AS DECIMAL(23,2)) AS total_sales,
        CAST(round(sum(CAST(profit AS DECIMAL(22,4))), 2) AS DECIMAL(23,2)) AS total_profit
-FROM order_rows WHERE sales > 0 GROUP BY 1
+FROM order_rows WHERE sales > 0 AND NOT isnan(sales) GROUP BY 1
 """
 
 
@@ -483,7 +484,7 @@ def discount_band(d: Column) -> Column:
 
 def discount_bands(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Mean line margin of lines with positive sales per discount band."""
-    raw = _raw(spark, folder, raw).where(F.col("sales") > 0)
+    raw = _raw(spark, folder, raw).where((F.col("sales") > 0) & ~F.isnan("sales"))
     return raw.groupBy(discount_band(F.col("discount")).alias("discount_band")).agg(
         F.count(F.lit(1)).alias("rows_"), F.round(F.avg(line_margin()), 3).alias("avg_margin")
     )
@@ -493,7 +494,7 @@ DISCOUNT_BANDS_SQL = f"""
 SELECT CASE WHEN discount = 0 THEN '0%' WHEN discount < 0.2 THEN '0–20%'
             WHEN discount < 0.4 THEN '20–40%' WHEN discount < 0.6 THEN '40–60%' ELSE '60%+' END AS discount_band,
        count(*) AS rows_, round(avg({MARGIN}), 3) AS avg_margin
-FROM order_rows WHERE sales > 0 GROUP BY 1
+FROM order_rows WHERE sales > 0 AND NOT isnan(sales) GROUP BY 1
 """
 
 
@@ -634,7 +635,8 @@ def product_conflict_crosstab(spark: SparkSession, folder: str, years: list[int]
         .where(F.col("_ids") > 1)
         .select("product_name")
     )
-    rows = raw.join(multi, "product_name", "left_semi")
+    # written first: the planner then broadcasts a small list instead of shuffling rows by name
+    rows = raw.join(stage(multi, "shared_names"), "product_name", "left_semi")
     rules = _crosstab_rules(years or YEARS)
     return rows.groupBy("product_name", "product_id").agg(
         *[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in rules.items()],

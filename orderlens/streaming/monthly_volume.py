@@ -1,137 +1,33 @@
 """Lines and sales per order month, kept current as feed files arrive.
 
-Per ``row_id`` only the latest delivered version counts: a correction sent in a later
-file replaces the earlier line, and a repeat delivery of a file line changes nothing.
-
-The state is kept by Spark itself, in a streaming aggregation keyed by ``row_id`` whose
-value is the short list of that row's copies, each stamped with the micro-batch that
-brought it (``current_timestamp()`` is fixed per micro-batch). In update mode a
-micro-batch emits only the rows that received copies; for each, the version in force
-before the batch (from earlier copies) and after it are compared, and the change is
-written as deltas per month: -1 line from the old month, +1 to the new one. Deltas of a
-micro-batch are stored under its number, replacing a replayed batch's, and the monthly
-table is their sum. Rows arriving any number of days late still count: nothing is
-dropped by event time.
+The ingest stream takes in the files. It keeps each file line once, whichever copy lands first, and
+sets malformed ones aside; so this table counts exactly the lines that the batch jobs see. Per ``row_id``
+only the latest delivered version counts: a correction sent in a later file replaces the earlier
+line. Rows arriving any number of days late still count: nothing is dropped by event time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import text_amount4
 from orderlens.functions.dates import parse_mdy, year_month
-from orderlens.session import state_dir
-from orderlens.sources.feed import parse_records
-from orderlens.sources.writers import folder_slug
-from orderlens.streaming.feed_stream import FEED_GLOB, MAX_FILES_PER_TRIGGER, feed_source, feed_stream
-
-
-def versions(lines: DataFrame) -> DataFrame:
-    """Accepted file lines reduced to what the monthly table needs (sales in 1/10000 units)."""
-    parsed = parse_records(lines.where(F.col("line_no") != 1)).where(F.col("reason").isNull())
-    return parsed.select(
-        "row_id", "file_name", "line_no", "received_at",
-        year_month(parse_mdy("order_date")).alias("order_month"),
-        (text_amount4("sales") * 10000).cast("long").alias("sales_units"),
-    )
-
-
-def row_copies(stream: DataFrame) -> DataFrame:
-    """Streaming state: per row_id, every copy received, stamped with its micro-batch."""
-    stamped = versions(stream).withColumn("seen_at", F.current_timestamp())
-    copy = F.struct("received_at", "line_no", "file_name", "seen_at", "order_month", "sales_units")
-    return stamped.groupBy("row_id").agg(F.collect_list(copy).alias("copies"))
+from orderlens.streaming.feed_stream import stream_ingest_feed
 
 
-def _in_force(copies: Column) -> Column:
-    """The version in force among copies: latest by (first arrival of its file line, line, file).
+def monthly_volume(lines: DataFrame) -> DataFrame:
+    """``order_month``, ``rows_`` and ``sales`` of ingested file lines, the latest version of each row.
 
-    A file line delivered twice counts from its first arrival, so a late repeat of an old
-    line never overrides a correction.
+    The versions of a row are reduced to the latest where they are read, before the shuffle.
     """
-    ranked = F.transform(copies, lambda c: F.struct(
-        F.array_min(F.transform(
-            F.filter(copies, lambda o: (o["file_name"] == c["file_name"]) & (o["line_no"] == c["line_no"])),
-            lambda o: o["received_at"],
-        )).alias("first_received"),
-        c["line_no"].alias("line_no"), c["file_name"].alias("file_name"),
-        c["order_month"].alias("order_month"), c["sales_units"].alias("sales_units"),
-    ))
-    return F.when(F.size(copies) > 0, F.array_max(ranked))
-
-
-def deltas_of(updated: DataFrame) -> DataFrame:
-    """Per-month deltas of the rows updated in one micro-batch."""
-    now = F.array_max(F.transform("copies", lambda c: c["seen_at"]))
-    before = F.filter("copies", lambda c: c["seen_at"] < now)
-    states = updated.select(_in_force(before).alias("old"), _in_force(F.col("copies")).alias("new"))
-    changed = states.where(F.col("old").isNull() | (F.col("old") != F.col("new")))
-
-    def delta(v: str, sign: int) -> Column:
-        return F.struct(
-            F.col(f"{v}.order_month").alias("order_month"), F.lit(sign).cast("long").alias("d_rows"),
-            F.when(F.col(f"{v}.sales_units").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_priced"),
-            (F.coalesce(F.col(f"{v}.sales_units"), F.lit(0)) * sign).cast("long").alias("d_sales_units"),
-        )
-
-    pairs = F.array_compact(F.array(F.when(F.col("old").isNotNull(), delta("old", -1)), delta("new", 1)))
-    return changed.select(F.explode(pairs).alias("d")).select("d.*")
-
-
-class StoreDeltas:
-    """``foreachBatch`` writer: the micro-batch's deltas summed per month, stored under its number."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        summed = deltas_of(batch).groupBy("order_month").agg(
-            F.sum("d_rows").alias("d_rows"), F.sum("d_priced").alias("d_priced"),
-            F.sum("d_sales_units").alias("d_sales_units"),
-        ).withColumn("micro_batch", F.lit(batch_id))
-        summed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("micro_batch").parquet(self.path)
-
-
-def run_monthly_volume_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str | None = None,
-    glob: str | None = FEED_GLOB, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
-):
-    """Process every feed file now available in ``source``, updating the stored deltas."""
-    query = (
-        row_copies(feed_stream(spark, source, glob, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(StoreDeltas(f"{target}/deltas"))
-        .option("checkpointLocation", checkpoint or f"{target}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
-DELTA_SCHEMA = "order_month string, d_rows long, d_priced long, d_sales_units long, micro_batch int"
-
-
-def monthly_totals(deltas: DataFrame) -> DataFrame:
-    """The monthly table from stored deltas: months still holding lines."""
-    s = deltas.groupBy("order_month").agg(
-        F.sum("d_rows").alias("rows_"), F.sum("d_priced").alias("_priced"), F.sum("d_sales_units").alias("_units"),
+    facts = F.struct(year_month(parse_mdy("order_date")).alias("order_month"), text_amount4("sales").alias("sales"))
+    latest = lines.groupBy("row_id").agg(F.max_by(facts, F.struct("received_at", "line_no", "file_name")).alias("row"))
+    return latest.groupBy("row.order_month").agg(
+        F.count(F.lit(1)).alias("rows_"), F.round(F.sum("row.sales"), 2).cast("decimal(23,2)").alias("sales")
     )
-    return s.where(F.col("rows_") > 0).select(
-        "order_month", F.col("rows_").cast("bigint").alias("rows_"),
-        F.when(F.col("_priced") > 0, F.round(F.col("_units").cast("decimal(38,0)") / F.lit(10000), 2))
-        .cast("decimal(23,2)").alias("sales"),
-    )
-
-
-def stored_deltas(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(DELTA_SCHEMA).parquet(f"{target}/deltas")
 
 
 def stream_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines and sales per order month over the folder's feed files, processed as a stream."""
-    target = state_dir(spark, "monthly_volume_stream", folder_slug(folder))
-    source, glob = feed_source(spark, folder)
-    run_monthly_volume_stream(spark, source, target, glob=glob)
-    return monthly_totals(stored_deltas(spark, target))
+    """Lines and sales per order month, after taking in the folder's feed files as a stream."""
+    return monthly_volume(stream_ingest_feed(spark, folder))

@@ -32,6 +32,8 @@ def test_nan_is_no_outlier_and_has_no_margin(spark):
     counts = audit.margin_range(spark, "", raw=raw).first()
     assert (counts.margin_gt_100pct_rows, counts.margin_lt_neg100pct_rows) == (0, 0)
     assert audit.high_discount_high_margin(spark, "", raw=raw).count() == 0
+    for bins in (audit.discount_bins, audit.discount_bands):
+        assert bins(spark, "", raw=raw).agg(F.sum("rows_")).first()[0] == len(rows) - 1  # the row without a number for its sales
     assert audit.discount_bands(spark, "", raw=raw).filter(F.isnan("avg_margin")).count() == 0
     assert audit.discount_bins(spark, "", raw=raw).filter(F.isnan("avg_margin")).count() == 0
 

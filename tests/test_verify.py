@@ -1,5 +1,7 @@
 """Verification, slices and approximate queries."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,16 +90,14 @@ def test_approx_quantiles_rank_error(spark, request, which):
             assert sum(x >= v for x in values) >= (1 - p - 0.01) * n
 
 
-def test_clean_schema_matches_contract(spark, small_dir):
-    from orderlens.schema import CLEAN_CONTRACT
-
-    rows = {r.column_name: r for r in V.verify_schema(spark, small_dir).collect()}
-    assert len(rows) == 21
-    assert rows["order_id"].data_type == "varchar(30)" and rows["order_id"].max_length == 30
-    assert rows["sales"].data_type == "decimal(12,2)"
-    assert V.schema_differences(clean_build_for(spark, small_dir).clean) == 0
-    assert [r.name for r in CLEAN_CONTRACT] == clean_build_for(spark, small_dir).clean.columns
-
+def test_stored_schema_is_compared_with_the_contract(spark, small_dir):
+    assert V.verify_schema(spark, small_dir).where("not sound").isEmpty()
+    stored = tempfile.mkdtemp(prefix="stored-") + "/clean"
+    wrong = clean_build_for(spark, small_dir).clean.withColumn("quantity", F.col("quantity").cast("bigint")).withColumn("city", F.repeat("city", F.lit(60)))
+    wrong.withColumn("region", F.when(F.col("clean_id") > 5, F.col("region"))).drop("profit").write.parquet(stored)
+    rows = {r.column_name: r for r in V.verify_schema(spark, small_dir, stored).collect()}
+    assert {name for name, r in rows.items() if not r.sound} == {"quantity", "city", "region", "profit"}
+    assert (rows["quantity"].stored_type, rows["region"].nulls, rows["city"].max_length, rows["profit"].stored_type) == ("bigint", 5, 100, None)
 
 def test_preview_is_first_ten_ids(spark, small_dir):
     ids = [r.clean_id for r in V.verify_preview(spark, small_dir).collect()]
