@@ -2,13 +2,13 @@
 
 A text is cut into pieces of about four words. The words themselves decide where a piece ends, so
 an insertion moves no cut but those beside it. Each piece has a 64-bit digest whose lower half is a
-hash of its upper half, so a digest proves itself. The fingerprint is an invertible Bloom lookup
-table: every digest is added to one cell in each of three rows, and a cell holds the number of its
-digests and their XOR.
+hash of its upper half, so a digest proves itself. Digests are dealt into groups of a few by
+their first bits, and each group becomes an invertible Bloom lookup table: every digest is added to
+one cell in each of three rows, and a cell holds the number of its digests and their XOR.
 
 Subtracting one table from another leaves only the digests that differ. A cell with a single
 one shows it; taking that digest out of its other cells uncovers more, until all are known
-(peeling). If peeling gets stuck, the digests themselves are compared, so the count is always whole.
+(peeling). A group that gets stuck is tried again with newly hashed places in a larger table.
 
 All of this is Spark SQL; each document is compared within its own row.
 """
@@ -17,21 +17,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.joins import small_side
-from orderlens.session import stage
-from orderlens.sources.tables import read_table
-
 # A word with the space after it; unspaced runs of over 40 characters are taken one by one
 WORD = r"(?<!\S)\S{1,40}+(?!\S)\s*|\S\s*|\s+"
 WORDS_PER_PIECE = 4
 CHARACTERS_PER_PIECE = 16  # in unspaced runs
 CUT = "\0"  # one in the text itself is a cut like any other
 PIECE = r"[^\x00]{1,250}"
-WIDTH = 8  # cells in each of a table's three rows
-ROUNDS = 12
+GROUP_DIGESTS = 4  # in a group, on average at most
+WIDTHS = [4, 8, 16, 32, 64, 128, 256, 512]  # cells in each of a table's three rows, by attempt
+ROUNDS = 30
 
 _LOWER_HALF = 0xFFFFFFFF
 _CELLS = "array<struct<n: int, digests: bigint>>"
@@ -43,7 +40,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _proof(upper: Column) -> Column:
-    return F.xxhash64(upper).bitwiseAND(F.lit(_LOWER_HALF))
+    return F.xxhash64(upper).bitwiseAND(F.lit(_LOWER_HALF)).bitwiseOR(F.lit(1))  # never 0, which marks groups
 
 
 def pieces(text: Column) -> Column:
@@ -68,29 +65,49 @@ def piece_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces(text), digest))
 
 
-def _cell(digest: Column, row: int, width: int) -> Column:
-    return F.shiftrightunsigned(digest, 10 * row).bitwiseAND(F.lit(width - 1))
+def group_bits(digests: Column) -> Column:
+    """How many first bits deal these digests into groups of :data:`GROUP_DIGESTS` or fewer."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / GROUP_DIGESTS))).cast("int")
 
 
-def _xor(digests: Column) -> Column:
-    return F.aggregate(digests, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+def dealt(digests: Column, bits: Column) -> Column:
+    """The digests by their first ``bits`` bits, as one list for each of the groups.
+
+    A mark for the start of every group is sorted in among the digests; the lists lie between the marks.
+    """
+    shift_left = lambda value, by: F.call_function("shiftleft", value, by)
+    groups = shift_left(F.lit(1), bits)
+    marks = F.transform(F.sequence(F.lit(0), groups - 1), lambda g: F.when(bits == 0, F.lit(-(2**63))).otherwise(shift_left(g.cast("long"), 64 - bits)))
+
+    def cut(ordered: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(1), F.size(ordered)), lambda i: F.get(ordered, i - 1).bitwiseAND(F.lit(_LOWER_HALF)) == 0)
+        between = lambda at: F.transform(at, lambda p, g: F.slice(ordered, p + 1, F.coalesce(F.get(at, g + 1), F.size(ordered) + 1) - p - 1))
+        return _let(places, between)
+
+    return _let(F.sort_array(F.concat(digests, marks)), cut)
+
 
+def _cell(digest: Column, row: Column, width: int) -> Column:
+    """The cell of a digest in a row; tables of another width hash it anew."""
+    places = digest if width == WIDTHS[0] else F.xxhash64(digest, F.lit(width))
+    return F.call_function("shiftrightunsigned", places, row * 10 + 1).bitwiseAND(F.lit(width - 1)).cast("int")
 
-def table(digests: Column, width: int = WIDTH) -> Column:
-    """The lookup table of some digests: three rows of ``width`` cells."""
 
-    def row(k: int) -> Column:
-        own = lambda cell: F.filter(digests, lambda d: _cell(d, k, width) == cell)
-        return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda cell: _let(own(cell), lambda d: F.struct(F.size(d).alias("n"), _xor(d).alias("digests"))))
+def _xor(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
-    return F.concat(*(row(k) for k in range(3))).cast(_CELLS)
+
+def table(digests: Column, width: int = WIDTHS[0]) -> Column:
+    """The lookup table of a group: three rows of ``width`` cells."""
+    own = lambda at: F.filter(digests, lambda d: _cell(d, F.floor(at / width).cast("int"), width) == at % width)
+    return F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), lambda at: _let(own(at), lambda d: F.struct(F.size(d).alias("n"), _xor(d).alias("digests")))).cast(_CELLS)
 
 
 def _minus(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.struct((x.n - y.n).alias("n"), x.digests.bitwiseXOR(y.digests).alias("digests"))).cast(_CELLS)
 
 
-def peeled(difference: Column, width: int = WIDTH, rounds: int = ROUNDS) -> Column:
+def peeled(difference: Column, width: int = WIDTHS[0], rounds: int = ROUNDS) -> Column:
     """How many digests a difference of two tables holds, or NULL if peeling gets stuck."""
 
     def single(c: Column) -> Column:
@@ -98,9 +115,8 @@ def peeled(difference: Column, width: int = WIDTH, rounds: int = ROUNDS) -> Colu
 
     def without(cells: Column, known: Column) -> Column:
         def rest(c: Column, at: Column) -> Column:
-            here = lambda k: F.call_function("shiftrightunsigned", k.digests, (F.floor(at / width) * 10).cast("int")).bitwiseAND(F.lit(width - 1)) == at % width
             return _let(
-                F.filter(known, here),
+                F.filter(known, lambda k: _cell(k.digests, F.floor(at / width).cast("int"), width) == at % width),
                 lambda own: F.when(F.size(own) == 0, c).otherwise(
                     F.struct((c.n - F.aggregate(own, F.lit(0), lambda a, k: a + k.n)).alias("n"), F.aggregate(own, c.digests, lambda a, k: a.bitwiseXOR(k.digests)).alias("digests"))
                 ),
@@ -123,58 +139,39 @@ def peeled(difference: Column, width: int = WIDTH, rounds: int = ROUNDS) -> Colu
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step, finish)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of pieces in common, 0 to 1, of two structs of ``digests`` and their ``cells``."""
-    size = F.size(a.digests) + F.size(b.digests)
-    differing = F.coalesce(peeled(_minus(a.cells, b.cells)), size - 2 * F.size(F.array_intersect(a.digests, b.digests)))
-    return F.when(size == 0, 1.0).otherwise(1 - differing / size)
+def differing(a: Column, b: Column) -> Column:
+    """How many digests are in only one of two lists, found by peeling alone.
+
+    Both are dealt into the same groups. Each further attempt at a stuck group takes a larger
+    table; NULL if a group resists all of them.
+    """
+    attempt = lambda x, y: F.coalesce(*[peeled(_minus(table(x, width), table(y, width)), width) for width in WIDTHS])
+    by_group = lambda bits: F.zip_with(dealt(a, bits), dealt(b, bits), attempt)
+    return F.aggregate(_let(F.greatest(group_bits(a), group_bits(b)), by_group), F.lit(0), lambda total, n: total + n)
 
 
-def _text_form(cells: Column) -> Column:
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", c.n.cast("string"), F.lower(F.hex(c.digests)))), " ")
+def likeness(a: Column, b: Column) -> Column:
+    """Share of pieces in common, 0 to 1, of two texts given by their :func:`piece_digests`."""
+    size = F.size(a) + F.size(b)
+    return F.when(size == 0, 1.0).otherwise(1 - differing(a, b) / size)
 
 
-def sketch(text: Column) -> Column:
-    """A text's ``digests`` and their table, its ``cells``. A NULL text counts as empty."""
-    return _let(piece_digests(F.coalesce(text, F.lit(""))), lambda digests: F.struct(digests.alias("digests"), table(digests).alias("cells")))
+def fingerprint(digests: Column) -> Column:
+    """The tables of all groups as text: cells as ``count:xor``, groups apart by a vertical bar."""
+    cell = lambda c: F.when(c.n == 0, "").otherwise(F.concat_ws(":", c.n.cast("string"), F.lower(F.hex(c.digests))))
+    group = lambda digests: F.array_join(F.transform(table(digests), cell), " ")
+    return F.array_join(F.transform(dealt(digests, group_bits(digests)), group), "|")
 
 
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` from the row with the next larger ``doc_id``; the last row gets the first's.
+def compare_versions(rows: DataFrame, text: str, *others: str) -> DataFrame:
+    """Add the fingerprint of each named text column, and the likeness of ``text`` to each of ``others``.
 
-    Documents are dealt into runs of neighbouring IDs, as many as there are shuffle partitions.
-    Each run also gets a copy of the next run's first document, so no window spans the table.
-    """
-    ids = documents.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    low, runs = ids.low or 0, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = ((ids.high or 0) - low) // runs + 1
-    rows = documents.withColumn("__run", F.floor((F.col("doc_id") - low) / width))
-    first = rows.groupBy("__run").agg(F.min("doc_id").alias("doc_id"))
-    every = Window.orderBy("__run")  # over one short row per run
-    last = F.max("__run").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    before = small_side(stage(first.dropna().select("doc_id", F.coalesce(F.lag("__run").over(every), last).alias("__run")), "run-starts"))
-    both = rows.withColumn("__copy", F.lit(False)).unionByName(rows.drop("__run").join(before, "doc_id").withColumn("__copy", F.lit(True)))
-    following = F.lead(F.struct(*columns)).over(Window.partitionBy("__run").orderBy("__copy", "doc_id"))
-    return both.withColumn("next", following).filter(~F.col("__copy")).drop("__run", "__copy")
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of ``documents`` and of edited versions, with their likeness.
-
-    The edited version replaces a text's last quarter by the beginning of the next document.
+    The columns are called ``<name>_fingerprint`` and ``near_<name>``; existing ones of these names are
+    replaced, all others stay. A NULL text counts as empty, two empty texts are alike, repeated rows
+    stay repeated, and an empty table stays empty.
     """
-    documents = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    linked = with_next(documents.withColumn("sketch", sketch(F.col("text"))), ["text", "sketch"])
-    size = F.length("text")
-    replaced = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - replaced), F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), replaced))
-    versions = linked.withColumn("edited", edited).withColumn("edited_sketch", sketch(F.col("edited")))
-    return versions.select(
-        "doc_id",
-        size.cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        _text_form(F.col("sketch.cells")).alias("fingerprint"),
-        _text_form(F.col("edited_sketch.cells")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"),
-    )
+    digests = {name: f"__digests_{name}" for name in (text, *others)}
+    made = rows.withColumns({column: piece_digests(F.coalesce(name, F.lit(""))) for name, column in digests.items()})
+    # arrays of digests are computed once: without a boundary, every use would cut the text anew
+    made = made.withColumns({f"{name}_fingerprint": fingerprint(F.col(column)) for name, column in digests.items()})
+    return made.withColumns({f"near_{name}": likeness(F.col(digests[text]), F.col(digests[name])) for name in others}).drop(*digests.values())
