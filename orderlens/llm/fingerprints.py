@@ -2,13 +2,15 @@
 
 A text is cut into pieces of about four words. The words themselves decide where a piece ends, so
 an insertion moves no cut but those beside it. Each piece has a 64-bit digest whose lower half is a
-hash of its upper half, so a digest proves itself. Digests are dealt into groups of a few by
-their first bits, and each group becomes an invertible Bloom lookup table: every digest is added to
-one cell in each of three rows, and a cell holds the number of its digests and their XOR.
+hash of its upper half, so a digest proves itself. The fingerprint is an invertible Bloom lookup
+table: the first bits of a digest choose its cell, and a cell holds the number of its digests and
+their XOR.
 
-Subtracting one table from another leaves only the digests that differ. A cell with a single
-one shows it; taking that digest out of its other cells uncovers more, until all are known
-(peeling). A group that gets stuck is tried again with newly hashed places in a larger table.
+Subtracting one table from another leaves only the digests that differ. A cell with a single one
+shows it. A cell with several is tried again with more cells of its own. If some still hold several,
+a table follows in which every digest has one cell in each of three rows: taking a digest that
+shows out of its other cells uncovers more, until all are known (peeling). If that gets stuck, a
+larger table with newly hashed places follows.
 
 All of this is Spark SQL; each document is compared within its own row.
 """
@@ -26,12 +28,12 @@ WORDS_PER_PIECE = 4
 CHARACTERS_PER_PIECE = 16  # in unspaced runs
 CUT = "\0"  # one in the text itself is a cut like any other
 PIECE = r"[^\x00]{1,250}"
-GROUP_DIGESTS = 4  # in a group, on average at most
-WIDTHS = [4, 8, 16, 32, 64, 128, 256, 512]  # cells in each of a table's three rows, by attempt
+CELLS_PER_DIGEST = 2  # of a fingerprint, at least
+INNER_CELLS = 8
+WIDTHS = [4, 8, 16, 32, 64, 128, 256, 512]  # cells in each of the three rows of further tables, by attempt
 ROUNDS = 30
 
 _LOWER_HALF = 0xFFFFFFFF
-_CELLS = "array<struct<n: int, digests: bigint>>"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,15 +67,15 @@ def piece_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces(text), digest))
 
 
-def group_bits(digests: Column) -> Column:
-    """How many first bits deal these digests into groups of :data:`GROUP_DIGESTS` or fewer."""
-    return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / GROUP_DIGESTS))).cast("int")
+def cell_bits(digests: Column) -> Column:
+    """How many first bits choose the cell in a table with :data:`CELLS_PER_DIGEST` for each of these digests."""
+    return F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) * CELLS_PER_DIGEST)).cast("int")
 
 
 def dealt(digests: Column, bits: Column) -> Column:
-    """The digests by their first ``bits`` bits, as one list for each of the groups.
+    """The digests by their first ``bits`` bits, as one list for each cell.
 
-    A mark for the start of every group is sorted in among the digests; the lists lie between the marks.
+    A mark for the start of every cell is sorted in among the digests; the lists lie between the marks.
     """
     shift_left = lambda value, by: F.call_function("shiftleft", value, by)
     groups = shift_left(F.lit(1), bits)
@@ -87,67 +89,83 @@ def dealt(digests: Column, bits: Column) -> Column:
     return _let(F.sort_array(F.concat(digests, marks)), cut)
 
 
-def _cell(digest: Column, row: Column, width: int) -> Column:
+def _cell(digest: Column, row: int, width: int) -> Column:
     """The cell of a digest in a row; tables of another width hash it anew."""
     places = digest if width == WIDTHS[0] else F.xxhash64(digest, F.lit(width))
-    return F.call_function("shiftrightunsigned", places, row * 10 + 1).bitwiseAND(F.lit(width - 1)).cast("int")
+    return F.shiftrightunsigned(places, 10 * row + 1).bitwiseAND(F.lit(width - 1))
 
 
 def _xor(digests: Column) -> Column:
     return F.aggregate(digests, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
 
-def table(digests: Column, width: int = WIDTHS[0]) -> Column:
-    """The lookup table of a group: three rows of ``width`` cells."""
-    own = lambda at: F.filter(digests, lambda d: _cell(d, F.floor(at / width).cast("int"), width) == at % width)
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), lambda at: _let(own(at), lambda d: F.struct(F.size(d).alias("n"), _xor(d).alias("digests")))).cast(_CELLS)
+def _sum(digests: Column) -> Column:
+    """A cell that holds these digests."""
+    return F.struct(F.size(digests).alias("n"), _xor(digests).alias("digests"))
+
+
+def _difference(x: Column, y: Column) -> Column:
+    return F.struct((x.n - y.n).alias("n"), x.digests.bitwiseXOR(y.digests).alias("digests"))
+
 
+def _single(cell: Column) -> Column:
+    """Whether a cell holds one digest; the digest proves itself."""
+    return (F.abs(cell.n) == 1) & (cell.digests.bitwiseAND(F.lit(_LOWER_HALF)) == _proof(F.shiftrightunsigned(cell.digests, 32)))
 
-def _minus(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct((x.n - y.n).alias("n"), x.digests.bitwiseXOR(y.digests).alias("digests"))).cast(_CELLS)
+
+def _empty(cell: Column) -> Column:
+    return (cell.n == 0) & (cell.digests == 0)
+
+
+def table(digests: Column, width: int = WIDTHS[0]) -> Column:
+    """The lookup table of a group: three rows of ``width`` cells."""
+    own = lambda row: lambda at: _sum(F.filter(digests, lambda d: _cell(d, row, width) == at))
+    return F.concat(*(F.transform(F.lit(list(range(width))), own(row)) for row in range(3)))
 
 
 def peeled(difference: Column, width: int = WIDTHS[0], rounds: int = ROUNDS) -> Column:
     """How many digests a difference of two tables holds, or NULL if peeling gets stuck."""
 
-    def single(c: Column) -> Column:
-        return (F.abs(c.n) == 1) & (c.digests.bitwiseAND(F.lit(_LOWER_HALF)) == _proof(F.shiftrightunsigned(c.digests, 32)))
-
     def without(cells: Column, known: Column) -> Column:
-        def rest(c: Column, at: Column) -> Column:
-            return _let(
-                F.filter(known, lambda k: _cell(k.digests, F.floor(at / width).cast("int"), width) == at % width),
-                lambda own: F.when(F.size(own) == 0, c).otherwise(
-                    F.struct((c.n - F.aggregate(own, F.lit(0), lambda a, k: a + k.n)).alias("n"), F.aggregate(own, c.digests, lambda a, k: a.bitwiseXOR(k.digests)).alias("digests"))
-                ),
-            )
+        def rest(row: int) -> Column:
+            own = lambda at: F.filter(known, lambda k: _cell(k.digests, row, width) == at)
+            take = lambda c, at: F.aggregate(own(at), c, _difference)
+            return F.transform(F.slice(cells, row * width + 1, width), take)
 
-        return F.transform(cells, rest)
+        return F.concat(*(rest(row) for row in range(3)))
 
     def step(state: Column, _: Column) -> Column:
         def move(known: Column) -> Column:
             more = F.size(known) > 0
-            cells = F.when(more, without(state.cells, known)).otherwise(state.cells)
-            return F.struct(cells.alias("cells"), (state.found + F.size(known)).alias("found"), more.alias("more"))
+            return F.struct(F.when(more, without(state.cells, known)).otherwise(state.cells).alias("cells"), (state.found + F.size(known)).alias("found"), more.alias("more"))
+
+        return F.when(state.more, _let(F.array_distinct(F.filter(state.cells, _single)), move)).otherwise(state)
+
+    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("more"))
+    finish = lambda state: F.when(F.forall(state.cells, _empty), state.found)
+    return F.aggregate(F.lit(list(range(rounds))), start, step, finish)
 
-        known = F.array_distinct(F.filter(state.cells, single))
-        return F.when(state.more, _let(known, move)).otherwise(state).cast(kind)
 
-    kind = f"struct<cells: {_CELLS}, found: int, more: boolean>"
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("more")).cast(kind)
-    finish = lambda state: F.when(~F.exists(state.cells, lambda c: (c.n != 0) | (c.digests != 0)), state.found)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step, finish)
+def opened(x: Column, y: Column) -> Column:
+    """How many digests of a cell differ, if each gets a cell of its own among :data:`INNER_CELLS` new ones; else NULL."""
+    own = lambda digests, at: _sum(F.filter(digests, lambda d: F.shiftrightunsigned(d, 1).bitwiseAND(F.lit(INNER_CELLS - 1)) == at))
+    cells = F.transform(F.lit(list(range(INNER_CELLS))), lambda at: _difference(own(x, at), own(y, at)))
+    known = lambda cell: F.when(_empty(cell), 0).when(_single(cell), 1)  # NULL for several, which makes the sum NULL
+    return F.aggregate(cells, F.lit(0), lambda total, cell: total + known(cell))
 
 
 def differing(a: Column, b: Column) -> Column:
     """How many digests are in only one of two lists, found by peeling alone.
 
-    Both are dealt into the same groups. Each further attempt at a stuck group takes a larger
-    table; NULL if a group resists all of them.
+    Both lists are dealt into the same cells. NULL if a cell resists all attempts.
     """
-    attempt = lambda x, y: F.coalesce(*[peeled(_minus(table(x, width), table(y, width)), width) for width in WIDTHS])
-    by_group = lambda bits: F.zip_with(dealt(a, bits), dealt(b, bits), attempt)
-    return F.aggregate(_let(F.greatest(group_bits(a), group_bits(b)), by_group), F.lit(0), lambda total, n: total + n)
+
+    def in_cell(x: Column, y: Column) -> Column:
+        further = F.coalesce(opened(x, y), *[peeled(F.zip_with(table(x, width), table(y, width), _difference), width) for width in WIDTHS])
+        return _let(_difference(_sum(x), _sum(y)), lambda cell: F.when(_empty(cell), 0).when(_single(cell), 1).otherwise(further))
+
+    by_cell = lambda bits: F.zip_with(dealt(a, bits), dealt(b, bits), in_cell)
+    return F.aggregate(_let(F.greatest(cell_bits(a), cell_bits(b)), by_cell), F.lit(0), lambda total, n: total + n)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -157,10 +175,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The tables of all groups as text: cells as ``count:xor``, groups apart by a vertical bar."""
-    cell = lambda c: F.when(c.n == 0, "").otherwise(F.concat_ws(":", c.n.cast("string"), F.lower(F.hex(c.digests))))
-    group = lambda digests: F.array_join(F.transform(table(digests), cell), " ")
-    return F.array_join(F.transform(dealt(digests, group_bits(digests)), group), "|")
+    """The table of these digests as text: the cells' counts, a vertical bar, and their XORs, as decimal numbers."""
+    numbers = lambda cells, of: F.array_join(F.transform(cells, of), " ")
+    return _let(dealt(digests, cell_bits(digests)), lambda cells: F.concat(numbers(cells, F.size), F.lit("|"), numbers(cells, _xor)))
+
+
+def with_digests(rows: DataFrame, text: str = "text", name: str = "digests") -> DataFrame:
+    """Add the digests of a text column's pieces, to compare by :func:`likeness`. A NULL text counts as empty."""
+    return rows.withColumn(name, piece_digests(F.coalesce(text, F.lit(""))))
 
 
 def compare_versions(rows: DataFrame, text: str, *others: str) -> DataFrame:
@@ -171,7 +193,8 @@ def compare_versions(rows: DataFrame, text: str, *others: str) -> DataFrame:
     stay repeated, and an empty table stays empty.
     """
     digests = {name: f"__digests_{name}" for name in (text, *others)}
-    made = rows.withColumns({column: piece_digests(F.coalesce(name, F.lit(""))) for name, column in digests.items()})
-    # arrays of digests are computed once: without a boundary, every use would cut the text anew
+    made = rows
+    for name, column in digests.items():
+        made = with_digests(made, name, column)
     made = made.withColumns({f"{name}_fingerprint": fingerprint(F.col(column)) for name, column in digests.items()})
     return made.withColumns({f"near_{name}": likeness(F.col(digests[text]), F.col(digests[name])) for name in others}).drop(*digests.values())
