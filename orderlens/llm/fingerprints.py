@@ -29,6 +29,7 @@ CHARACTERS_PER_PIECE = 16  # in unspaced runs
 CUT = "\0"  # one in the text itself is a cut like any other
 PIECE = r"[^\x00]{1,250}"
 CELLS_PER_DIGEST = 2  # of a fingerprint, at least
+COMPARED_CELLS_PER_DIGEST = 8  # of the tables subtracted from each other, at least
 INNER_CELLS = 8
 WIDTHS = [4, 8, 16, 32, 64, 128, 256, 512]  # cells in each of the three rows of further tables, by attempt
 ROUNDS = 30
@@ -67,26 +68,25 @@ def piece_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces(text), digest))
 
 
-def cell_bits(digests: Column) -> Column:
-    """How many first bits choose the cell in a table with :data:`CELLS_PER_DIGEST` for each of these digests."""
-    return F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) * CELLS_PER_DIGEST)).cast("int")
+def cell_bits(digests: Column, cells: int) -> Column:
+    """How many first bits choose the cell in a table with ``cells`` for each of these digests."""
+    return F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) * cells)).cast("int")
 
 
-def dealt(digests: Column, bits: Column) -> Column:
-    """The digests by their first ``bits`` bits, as one list for each cell.
+def used_cells(digests: Column, bits: Column, of: Callable[[Column, Column, Column], Column], type: str) -> Column:
+    """``of(ordered, first, size)`` for every cell that holds some of the digests; the first ``bits`` bits choose it.
 
-    A mark for the start of every cell is sorted in among the digests; the lists lie between the marks.
+    The digests of a cell follow each other once sorted: ``size`` of them, from position ``first`` of
+    ``ordered``. Empty cells cost nothing.
     """
-    shift_left = lambda value, by: F.call_function("shiftleft", value, by)
-    groups = shift_left(F.lit(1), bits)
-    marks = F.transform(F.sequence(F.lit(0), groups - 1), lambda g: F.when(bits == 0, F.lit(-(2**63))).otherwise(shift_left(g.cast("long"), 64 - bits)))
 
-    def cut(ordered: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(1), F.size(ordered)), lambda i: F.get(ordered, i - 1).bitwiseAND(F.lit(_LOWER_HALF)) == 0)
-        between = lambda at: F.transform(at, lambda p, g: F.slice(ordered, p + 1, F.coalesce(F.get(at, g + 1), F.size(ordered) + 1) - p - 1))
-        return _let(places, between)
+    def cut(ordered: Column, rest: Column) -> Column:
+        new = lambda i: (i == 0) | (F.call_function("shiftrightunsigned", F.get(ordered, i).bitwiseXOR(F.get(ordered, i - 1)), rest) != 0)
+        between = lambda firsts: F.transform(firsts, lambda first, k: of(ordered, first, F.coalesce(F.get(firsts, k + 1), F.size(ordered)) - first))
+        return _let(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), new), between)
 
-    return _let(F.sort_array(F.concat(digests, marks)), cut)
+    cells = _let(F.sort_array(digests), lambda ordered: _let(64 - bits, lambda rest: cut(ordered, rest)))
+    return F.when(F.size(digests) == 0, F.array().cast(f"array<{type}>")).otherwise(cells)
 
 
 def _cell(digest: Column, row: int, width: int) -> Column:
@@ -148,8 +148,10 @@ def peeled(difference: Column, width: int = WIDTHS[0], rounds: int = ROUNDS) ->
 
 def opened(x: Column, y: Column) -> Column:
     """How many digests of a cell differ, if each gets a cell of its own among :data:`INNER_CELLS` new ones; else NULL."""
-    own = lambda digests, at: _sum(F.filter(digests, lambda d: F.shiftrightunsigned(d, 1).bitwiseAND(F.lit(INNER_CELLS - 1)) == at))
-    cells = F.transform(F.lit(list(range(INNER_CELLS))), lambda at: _difference(own(x, at), own(y, at)))
+    place = lambda d: F.shiftrightunsigned(d, 1).bitwiseAND(F.lit(INNER_CELLS - 1))
+    own = lambda digests, at: _sum(F.filter(digests, lambda d: place(d) == at))
+    used = F.array_distinct(F.transform(F.concat(x, y), place))  # the other cells are empty
+    cells = F.transform(used, lambda at: _difference(own(x, at), own(y, at)))
     known = lambda cell: F.when(_empty(cell), 0).when(_single(cell), 1)  # NULL for several, which makes the sum NULL
     return F.aggregate(cells, F.lit(0), lambda total, cell: total + known(cell))
 
@@ -159,13 +161,24 @@ def differing(a: Column, b: Column) -> Column:
 
     Both lists are dealt into the same cells. NULL if a cell resists all attempts.
     """
+    # the last bit is 1 in every digest; among both lists together, 0 marks those of b, which are subtracted
+    from_a = lambda cell: F.filter(cell, lambda d: d.bitwiseAND(F.lit(1)) == 1)
+    from_b = lambda cell: F.transform(F.filter(cell, lambda d: d.bitwiseAND(F.lit(1)) == 0), lambda d: d + 1)
+    difference = lambda cell: F.struct((2 * F.size(from_a(cell)) - F.size(cell)).alias("n"), _xor(F.transform(cell, lambda d: d.bitwiseOR(F.lit(1)))).alias("digests"))
 
-    def in_cell(x: Column, y: Column) -> Column:
-        further = F.coalesce(opened(x, y), *[peeled(F.zip_with(table(x, width), table(y, width), _difference), width) for width in WIDTHS])
-        return _let(_difference(_sum(x), _sum(y)), lambda cell: F.when(_empty(cell), 0).when(_single(cell), 1).otherwise(further))
+    def retried(x: Column, y: Column) -> Column:
+        return F.coalesce(opened(x, y), *[peeled(F.zip_with(table(x, width), table(y, width), _difference), width) for width in WIDTHS])
 
-    by_cell = lambda bits: F.zip_with(dealt(a, bits), dealt(b, bits), in_cell)
-    return F.aggregate(_let(F.greatest(cell_bits(a), cell_bits(b)), by_cell), F.lit(0), lambda total, n: total + n)
+    def several(cell: Column) -> Column:
+        return _let(difference(cell), lambda left: F.when(_empty(left), 0).when(_single(left), 1).otherwise(_let(from_a(cell), lambda x: _let(from_b(cell), lambda y: retried(x, y)))))
+
+    def in_cell(ordered: Column, first: Column, size: Column) -> Column:
+        cancels = (size == 2) & (F.get(ordered, first) + 1 == F.get(ordered, first + 1))  # the same digest from both
+        return F.when(size == 1, 1).when(cancels, 0).otherwise(_let(F.slice(ordered, first + 1, size), several))
+
+    bits = F.greatest(cell_bits(a, COMPARED_CELLS_PER_DIGEST), cell_bits(b, COMPARED_CELLS_PER_DIGEST))
+    both = F.concat(a, F.transform(b, lambda d: d - 1))
+    return F.aggregate(_let(both, lambda digests: used_cells(digests, bits, in_cell, "int")), F.lit(0), lambda total, n: total + n)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -175,9 +188,17 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The table of these digests as text: the cells' counts, a vertical bar, and their XORs, as decimal numbers."""
-    numbers = lambda cells, of: F.array_join(F.transform(cells, of), " ")
-    return _let(dealt(digests, cell_bits(digests)), lambda cells: F.concat(numbers(cells, F.size), F.lit("|"), numbers(cells, _xor)))
+    """The table of these digests as text: the bits that choose a cell, a vertical bar, and the used cells.
+
+    Each cell is given by its place, the number of its digests and their XOR, as decimal numbers.
+    """
+
+    def in_text(bits: Column) -> Column:
+        place = lambda digest: F.call_function("shiftrightunsigned", digest, 64 - bits)
+        cell = lambda ordered, first, size: F.concat_ws(" ", place(F.get(ordered, first)), size, F.when(size == 1, F.get(ordered, first)).otherwise(_xor(F.slice(ordered, first + 1, size))))
+        return F.concat(bits, F.lit("|"), F.array_join(used_cells(digests, bits, cell, "string"), ","))
+
+    return _let(cell_bits(digests, CELLS_PER_DIGEST), in_text)
 
 
 def with_digests(rows: DataFrame, text: str = "text", name: str = "digests") -> DataFrame:
