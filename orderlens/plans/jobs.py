@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -31,6 +32,9 @@ from orderlens.sources.writers import folder_slug, write_csv, write_partitioned,
 # scheduler can run them side by side instead of leaving most executors idle.
 PARALLEL_WRITES = 4
 
+# Columns by which single lines are looked up in the stored clean table.
+LOOKUP_COLUMNS = ["order_id", "product_id"]
+
 
 def _in_parallel(tasks):
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
@@ -48,11 +52,24 @@ def build_clean_order_lines(spark: SparkSession, folder: str, target: str | None
     """
     out = _target(spark, "clean_build", folder, target)
     b = clean_build_for(spark, folder, fresh=True)
-    tables = {"canonical_names": b.canon_names, "canonical_ids": b.canon_ids, "rejected": b.rejected, "clean": b.clean}
-    _in_parallel([(lambda name=name, df=df: write_table(df, f"{out}/{name}")) for name, df in tables.items()])
+    tables = {"canonical_names": b.canon_names, "canonical_ids": b.canon_ids, "rejected": b.rejected}
+    writes = [(lambda name=name, df=df: write_table(df, f"{out}/{name}")) for name, df in tables.items()]
+    _in_parallel([*writes, lambda: write_table(b.clean, f"{out}/clean", LOOKUP_COLUMNS)])
     return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
+def find_lines(table: DataFrame, order_ids: Collection[str] = (), product_ids: Collection[str] = ()) -> DataFrame:
+    """The lines of a stored clean table with one of these order IDs and one of these product IDs.
+
+    An empty collection allows every ID. The stored tables have bloom filters on both columns, so
+    only row groups that may hold such a line are read.
+    """
+    for column, wanted in zip(LOOKUP_COLUMNS, (order_ids, product_ids)):
+        if wanted:
+            table = table.where(F.col(column).isin(*wanted))
+    return table
+
+
 def import_csv_export(spark: SparkSession, export: str, target: str | None = None) -> DataFrame:
     """Load headed CSV files of order lines, audit them and build the clean table from them.
 
@@ -94,7 +111,7 @@ def materialize_clean_partitioned(spark: SparkSession, folder: str, target: str
     out = _target(spark, "clean_by_year", folder, target)
     clean = clean_build_for(spark, folder).clean.withColumn("order_year", F.year("order_date"))
     path = versions.new_folder(out)
-    write_partitioned(clean, path, ["order_year"], ["region", "state", "city"])
+    write_partitioned(clean, path, ["order_year"], ["region", "state", "city"], lookup_by=LOOKUP_COLUMNS)
     versions.publish(spark, out, {"path": path})
     return clean_by_year(spark, out)
 
@@ -115,7 +132,8 @@ def export_report_files(spark: SparkSession, folder: str, target: str | None = N
         def run():
             report = fn(spark, folder)
             csv_path, pq_path = f"{out}/csv/{name}", f"{out}/parquet/{name}"
-            return [(name, "csv", write_csv(report, csv_path)), (name, "parquet", write_table(report, pq_path))]
+            stored = write_table(report, pq_path)  # the report is computed once; the CSV is written from its files
+            return [(name, "csv", write_csv(spark.read.parquet(pq_path), csv_path)), (name, "parquet", stored)]
         return run
 
     rows = [row for pair in _in_parallel([export(n, f) for n, f in REPORT_TABLES.items()]) for row in pair]
@@ -154,6 +172,7 @@ def audit_scorecard(spark: SparkSession, folder: str, target: str | None = None)
     out = _target(spark, "audit", folder, target)
     raw = order_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        raw.count()  # fills the storage before several checks ask for it at once
         counts = _in_parallel([
             (lambda name=name, check=check: (name, write_table(check(spark, folder, raw=raw), f"{out}/{name}")))
             for name, check in SCORECARD_CHECKS.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from orderlens.plans import audit, jobs, reports
 from orderlens.plans.cleaning import clean_build_for
 from orderlens.schema import CLEAN_COLUMNS, clean_schema
-from orderlens.sources.writers import read_csv
+from orderlens.sources.writers import read_csv, write_table
 
 
 def rows(df):
@@ -36,6 +36,37 @@ def test_partitioned_copy_replaces_and_keeps_types(spark, small_dir, odd_dir):
     assert back.columns == [*CLEAN_COLUMNS, "order_year"]
 
 
+def _rows_read(df):
+    """Rows that the table scan of a query without shuffles hands on."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_lookups_skip_row_groups(spark):
+    """Values within every row group's range, so that only the bloom filters can rule a group out."""
+    some = spark.range(40_000).repartition(8, "id").select(
+        F.format_string("SO-%08d", F.col("id") * 2).alias("order_id"), F.format_string("P-%08d", F.col("id") * 2).alias("product_id")
+    )
+    target = tempfile.mkdtemp(prefix="lookup-")
+    assert write_table(some, f"{target}/with", jobs.LOOKUP_COLUMNS) == write_table(some, f"{target}/without") == 40_000
+    read = lambda name: spark.read.parquet(f"{target}/{name}")
+    for wanted in ({"order_ids": ["SO-00040000"]}, {"product_ids": ["P-00040000"]}, {"order_ids": ["SO-00040000"], "product_ids": ["P-00040000"]}):
+        assert rows(jobs.find_lines(read("with"), **wanted)) == [("SO-00040000", "P-00040000")]
+        assert _rows_read(jobs.find_lines(read("with"), **wanted)) < _rows_read(jobs.find_lines(read("without"), **wanted)) / 3
+    assert _rows_read(jobs.find_lines(read("with"), order_ids=["SO-00040001"])) < 10_000
+    assert jobs.find_lines(read("with")).count() == 40_000
+
+
+def test_orders_are_found_in_stored_clean_tables(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="lookup-clean-")
+    stored = jobs.build_clean_order_lines(spark, small_dir, f"{target}/build")
+    order = stored.orderBy("clean_id").first().order_id
+    expected = rows(stored.where(F.col("order_id") == order))
+    by_year = jobs.materialize_clean_partitioned(spark, small_dir, f"{target}/by-year")
+    assert rows(jobs.find_lines(stored, order_ids=[order])) == rows(jobs.find_lines(by_year, order_ids=[order]).drop("order_year")) == expected
+
+
 def test_exports_read_back_exactly(spark, odd_dir):
     target = tempfile.mkdtemp(prefix="exports-")
     out = {(r.report, r.format): r.rows for r in jobs.export_report_files(spark, odd_dir, target).collect()}
