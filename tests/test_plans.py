@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from orderlens.plans import audit, business, kpis, reports
+from orderlens.plans import audit, business, cleaning, kpis, reports
 from orderlens.plans.cleaning import clean_build_for
+from orderlens.sources.tables import order_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -71,3 +72,17 @@ def test_no_pair_explosion_or_python(spark, small_dir, fn):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_lines_are_not_sorted_before_the_merge_shuffle(spark, small_dir):
+    raw = order_rows(spark, small_dir)
+    b = clean_build_for(spark, small_dir)
+    plan = plan_of(cleaning.merge_lines(cleaning.resolve_product_ids(cleaning.normalize_lines(raw), b.canon_ids), b.canon_names))
+    before = plan[plan.index("Exchange hashpartitioning(order_id"):]
+    assert "Aggregate" in plan and "Aggregate" not in before and "Sort " not in before
+
+
+def test_clean_table_takes_no_executor_memory(spark, small_dir):
+    plan = plan_of(clean_build_for(spark, small_dir).clean.select("sales"))
+    assert "InMemoryTableScan" not in plan and "Window" not in plan
+    assert "ReadSchema: struct<sales:decimal(12,2)>" in plan
