@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from orderlens.operators.duplicates import duplicate_rows
 from orderlens.plans import audit, business, cleaning, kpis, reports
 from orderlens.plans.cleaning import clean_build_for
 from orderlens.sources.tables import order_rows
@@ -86,3 +87,14 @@ def test_clean_table_takes_no_executor_memory(spark, small_dir):
     plan = plan_of(clean_build_for(spark, small_dir).clean.select("sales"))
     assert "InMemoryTableScan" not in plan and "Window" not in plan
     assert "ReadSchema: struct<sales:decimal(12,2)>" in plan
+
+
+def test_repeated_rows_are_found_without_shuffling_all_rows(spark, small_dir):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    raw = order_rows(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the keys of all rows, more than the repeated ones
+    try:
+        plan = plan_of(duplicate_rows(raw, ["order_id", "product_id"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert re.search(r"BroadcastHashJoin \[_hash", plan)
