@@ -57,3 +57,20 @@ def test_clean_ids_dense_and_every_line_once(spark, request, which):
         C.resolve_product_ids(C.normalize_lines(order_rows(spark, folder)), b.canon_ids), b.canon_names,
     )).where("reason = ''"), "test").agg(F.sum("lines")).first()[0] or 0
     assert merged_lines + rejected_lines == raw_lines
+
+
+def test_clean_rows_are_numbered_without_shuffling_them_again(spark, odd_dir):
+    from orderlens.operators.surrogate import add_surrogate_key
+    from orderlens.schema import KEY_COLUMNS
+    from orderlens.sources.tables import order_rows
+    from pyspark.sql import functions as F
+
+    raw = order_rows(spark, odd_dir)
+    # some lines again with a later order date, and some with none: their groups keep the first date
+    later = raw.where("row_id % 7 = 0").withColumn("order_date", F.lit("12/30/2017"))
+    undated = raw.where("row_id % 11 = 0").withColumn("order_date", F.lit(None).cast("string"))
+    clean = C.build_clean(raw, later, undated).clean
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Window" not in plan
+    numbered = add_surrogate_key(clean.withColumnRenamed("clean_id", "found"), ["order_date", *KEY_COLUMNS], "expected")
+    assert numbered.count() > 0 and numbered.where("found <> expected").isEmpty()
