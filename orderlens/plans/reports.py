@@ -99,17 +99,29 @@ SELECT product_id, max(product_name) AS product_name, min(category) AS category,
        {_d("sum(profit)", "sum(quantity)")} AS profit_per_unit
 FROM clean_lines GROUP BY product_id""")
 
-LEVELS = {0: "city", 1: "state", 3: "region", 7: "total"}
+LEVELS = {"city": 3, "state": 2, "region": 1, "total": 0}  # number of place columns that tell rows apart
+PLACE = ["region", "state", "city"]
+
+
+def regional_performance(clean: DataFrame) -> DataFrame:
+    """Headline KPIs at city, state, region and grand-total level.
+
+    The lines are dealt out by order before each one is counted at its four levels, so that
+    distinct orders are counted without shuffling a row per line and level.
+    """
+    lines = clean.select("order_id", *PLACE, "sales", "quantity", "profit", "discount").repartition("order_id")
+    levels = [
+        F.struct(F.lit(level).alias("level"), *[(F.col(c) if k < n else F.lit(None).cast("string")).alias(c) for k, c in enumerate(PLACE)])
+        for level, n in LEVELS.items()
+    ]
+    counted = lines.withColumn("at", F.explode(F.array(*levels))).drop(*PLACE).select("*", "at.*")
+    return counted.groupBy("level", *PLACE).agg(*headline_aggs())
 
 
 def report_regions(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline KPIs at city, state, region and grand-total level (a rollup, one scan)."""
-    c = clean_lines(spark, folder)
-    g = c.rollup("region", "state", "city").agg(*headline_aggs(), F.grouping_id().alias("_gid"))
-    level = F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))])[F.col("_gid")]
-    return g.select(
-        level.alias("level"), "region", "state", "city", "lines", "total_sales", "total_quantity",
-        "total_profit", "margin", "orders", "avg_discount",
+    """Headline KPIs at city, state, region and grand-total level."""
+    return regional_performance(clean_lines(spark, folder)).select(
+        "level", *PLACE, "lines", "total_sales", "total_quantity", "total_profit", "margin", "orders", "avg_discount",
     )
 
 

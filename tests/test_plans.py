@@ -98,3 +98,11 @@ def test_repeated_rows_are_found_without_shuffling_all_rows(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     assert re.search(r"BroadcastHashJoin \[_hash", plan)
+
+
+def test_regional_report_shuffles_each_line_once(spark, small_dir):
+    plan = plan_of(reports.report_regions(spark, small_dir))
+    keys = [re.findall(r"(\w+)#", found) for found in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
+    # the lines by order before they are repeated per level, then sums per place
+    assert [k for k in keys if "order_id" in k] == [["order_id"]]
+    assert len(keys) == 2
