@@ -1,17 +1,5 @@
 """Joins of whole texts with small tables."""
 
-from __future__ import annotations
+from orderlens.operators.joins import BROADCAST_ROWS, small_side
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it has at most ``rows`` rows.
-
-    The rows are counted first. A larger table is left as it is, so the join shuffles; either
-    way the result is the same, but a broadcast saves moving the texts on the other side.
-    """
-    return F.broadcast(table) if table.count() <= rows else table
+__all__ = ["BROADCAST_ROWS", "small_side"]

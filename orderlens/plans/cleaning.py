@@ -15,7 +15,7 @@ Steps, all lazy DataFrame transformations:
 6. Number the clean rows (``clean_id``) in order of order date and key.
 
 The lines are shuffled once, for the merge and the numbering together. The two catalogue-sized
-maps are written first, so they are broadcast when they are small; larger ones are joined by shuffling.
+maps are written first and broadcast up to a million rows; larger ones are joined by shuffling.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from orderlens.functions.amounts import amount4, money2, text_amount4, text_amou
 from orderlens.functions.codes import padded_postal, postal_text
 from orderlens.functions.dates import bad_mdy, parse_mdy
 from orderlens.operators.canonical import canonical_map
+from orderlens.operators.joins import small_side
 from orderlens.operators.surrogate import bucket_offsets, hash_bucket
 from orderlens.schema import CLEAN_CONTRACT, CLEAN_COLUMNS, KEY_COLUMNS, clean_schema
 from orderlens.session import stage
@@ -159,13 +160,13 @@ def _with_group_date(resolved: DataFrame) -> DataFrame:
     """Lines with ``_day``: the order date of the group that their key is merged into.
 
     That is a line's own date unless the lines of its key carry several. Those few keys are found
-    by their hashes alone, and written, so that the planner knows how few they are.
+    by their hashes alone, and written, so that their number is known before the join.
     """
     hashed = resolved.withColumn("_key", F.xxhash64(*KEY_COLUMNS))
     dates = hashed.select("_key", "order_date").repartition("_key").groupBy("_key").agg(
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last"), F.bool_or(F.col("order_date").isNull()).alias("_missing")
     )
-    several = stage(dates.where("_first < _last or (_missing and _first is not null)").select("_key", "_first"), "several_order_dates")
+    several = small_side(stage(dates.where("_first < _last or (_missing and _first is not null)").select("_key", "_first"), "several_order_dates"))
     return hashed.join(several, "_key", "left").withColumn("_day", F.coalesce("_first", "order_date")).drop("_key", "_first")
 
 
@@ -186,8 +187,8 @@ def numbered_groups(resolved: DataFrame, canon_names: DataFrame) -> DataFrame:
     # re-running the merge; it also cuts the lineage for recovery.
     groups = stage(checked.withColumn("_position", F.when(valid, F.count_if(valid).over(so_far))), "merged_groups")
     counts = groups.where(valid).groupBy(*place).agg(F.count(F.lit(1)).alias("_rows"))
-    # written, so that it is broadcast when it is small
-    offsets = stage(bucket_offsets(counts, "_day"), "clean_id_offsets")
+    # a row per day and bucket, however many groups there are
+    offsets = small_side(stage(bucket_offsets(counts, "_day"), "clean_id_offsets"))
     return groups.join(offsets, place, "left").withColumn("clean_id", F.col("_offset") + F.col("_position")).drop(*place, "_position", "_offset")
 
 
@@ -260,11 +261,11 @@ def build_clean(raw: DataFrame, *more: DataFrame) -> CleanBuild:
     for extra in sources[1:]:
         votes = votes.unionByName(extra.select("product_id", "product_name"))
         lines = lines.unionByName(normalize_lines(extra))
-    # written before the joins: the planner then knows their size and broadcasts small maps
-    # without shuffling the lines first
+    # written before the joins: maps of up to a million products are broadcast, so that the lines
+    # are not shuffled for them
     names = stage(canonical_names(votes), "canonical_names")
     ids = stage(canonical_ids(votes), "canonical_ids")
-    checked = numbered_groups(resolve_product_ids(lines, ids), names)
+    checked = numbered_groups(resolve_product_ids(lines, small_side(ids)), small_side(names))
     valid, rejected = split_checked(checked)
     return CleanBuild(with_clean_types(valid), rejected, names, ids, checked)
 

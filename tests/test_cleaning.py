@@ -74,3 +74,25 @@ def test_clean_rows_are_numbered_without_shuffling_them_again(spark, odd_dir):
     assert "hashpartitioning" not in plan and "Window" not in plan
     numbered = add_surrogate_key(clean.withColumnRenamed("clean_id", "found"), ["order_date", *KEY_COLUMNS], "expected")
     assert numbered.count() > 0 and numbered.where("found <> expected").isEmpty()
+
+
+def test_lines_are_shuffled_once_when_the_planner_broadcasts_nothing(spark, small_dir, monkeypatch):
+    from orderlens.session import stage
+    from orderlens.sources.tables import order_rows
+
+    plans = {}
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, name)
+
+    monkeypatch.setattr(C, "stage", recorded)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = C.build_clean(order_rows(spark, small_dir)).clean
+        numbering = clean._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert plans["merged_groups"].count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" not in numbering
