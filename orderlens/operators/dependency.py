@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import small_side
+from orderlens.session import stage
+
 
 def joined_values(values: Column, sep: str = " | ") -> Column:
     """Distinct values sorted by code point and joined; NULL when there are none."""
@@ -12,6 +15,20 @@ def joined_values(values: Column, sep: str = " | ") -> Column:
     return F.when(F.size(s) > 0, F.array_join(s, sep))
 
 
+def rows_of_mixed_keys(df: DataFrame, keys: list[str], dependents: list[str]) -> DataFrame:
+    """The rows whose key has more than one value in a dependent column, and few others.
+
+    For tables with about as many keys as rows. Keys and values are compared by their hashes, so a
+    task holds a few numbers per key instead of every distinct row with its texts.
+    """
+    key = F.xxhash64(*keys).alias("_key")
+    hashes = df.select(key, *[F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(f"_{i}") for i, c in enumerate(dependents)])
+    ends = [end(f"_{i}").alias(f"_{name}{i}") for i in range(len(dependents)) for name, end in (("min", F.min), ("max", F.max))]
+    mixed = " or ".join(f"_min{i} < _max{i}" for i in range(len(dependents)))
+    found = small_side(stage(hashes.groupBy("_key").agg(*ends).where(mixed).select("_key"), "mixed_keys"))
+    return df.withColumn("_key", F.xxhash64(*keys)).join(found, "_key", "left_semi").drop("_key")
+
+
 def dependency_violations(
     df: DataFrame,
     keys: list[str],

@@ -15,7 +15,7 @@ from orderlens.functions.amounts import amount4, money2
 from orderlens.functions.codes import POSTAL_PATTERN, postal_text
 from orderlens.functions.dates import parse_mdy, year_month
 from orderlens.functions.ratios import line_margin
-from orderlens.operators.dependency import dependency_violations
+from orderlens.operators.dependency import dependency_violations, rows_of_mixed_keys
 from orderlens.operators.duplicates import duplicate_keys, duplicate_rows, exact_duplicate_groups
 from orderlens.operators.outliers import sigma_outliers
 from orderlens.operators.profiling import frequencies, label_conflicts as label_conflict_groups
@@ -538,9 +538,9 @@ HAVING date_diff('day', min(d), max(d)) > 1
 
 def order_geo_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Orders whose lines name more than one region, state or city."""
-    return dependency_violations(
-        _raw(spark, folder, raw), ["order_id"], {"regions": "region", "states": "state", "cities": "city"}
-    )
+    places = {"regions": "region", "states": "state", "cities": "city"}
+    lines = rows_of_mixed_keys(_raw(spark, folder, raw), ["order_id"], list(places.values()))
+    return dependency_violations(lines, ["order_id"], places)
 
 
 ORDER_GEO_CONFLICTS_SQL = """
@@ -552,10 +552,9 @@ HAVING count(DISTINCT region) > 1 OR count(DISTINCT state) > 1 OR count(DISTINCT
 
 def order_customer_conflicts(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     """Orders whose lines name more than one customer ID or customer name."""
-    return dependency_violations(
-        _raw(spark, folder, raw), ["order_id"],
-        {"distinct_customers": "customer_id", "distinct_names": "customer_name"},
-    )
+    buyers = {"distinct_customers": "customer_id", "distinct_names": "customer_name"}
+    lines = rows_of_mixed_keys(_raw(spark, folder, raw), ["order_id"], list(buyers.values()))
+    return dependency_violations(lines, ["order_id"], buyers)
 
 
 ORDER_CUSTOMER_CONFLICTS_SQL = """

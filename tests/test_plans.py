@@ -106,3 +106,8 @@ def test_regional_report_shuffles_each_line_once(spark, small_dir):
     # the lines by order before they are repeated per level, then sums per place
     assert [k for k in keys if "order_id" in k] == [["order_id"]]
     assert len(keys) == 2
+
+
+def test_orders_in_conflict_are_found_without_grouping_all_texts(spark, small_dir):
+    for fn in (audit.order_geo_conflicts, audit.order_customer_conflicts):
+        assert re.search(r"BroadcastHashJoin \[_key", plan_of(fn(spark, small_dir)))
