@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import small_side
 from orderlens.plans.audit import LABEL_COLUMNS
 from orderlens.plans.cleaning import CLEAN_BUILD_CTES_SQL, build_clean
 from orderlens.schema import CLEAN_COLUMNS
@@ -28,13 +29,13 @@ def label_map(raw: DataFrame, columns: list[str]) -> DataFrame:
 def standardised(raw: DataFrame, labels: DataFrame, columns: list[str]) -> DataFrame:
     """The rows with every label in its standard spelling.
 
-    Only spellings that change are looked up. ``labels`` should be a stored table, so that small
-    parts of it are broadcast.
+    Only spellings that change are looked up. ``labels`` should be a stored table, as the changed
+    spellings of each column are counted first and broadcast up to a million.
     """
     out = raw
     for c in columns:
         changed = labels.where((F.col("column") == c) & (F.col("spelling") != F.col("standard"))).select(F.col("spelling").alias(c), F.col("standard").alias("_standard"))
-        out = out.join(changed, c, "left").withColumn(c, F.coalesce("_standard", c)).drop("_standard")
+        out = out.join(small_side(changed), c, "left").withColumn(c, F.coalesce("_standard", c)).drop("_standard")
     return out.select(*raw.columns)
 
 

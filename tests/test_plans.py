@@ -5,8 +5,9 @@ import re
 import pytest
 
 from orderlens.operators.duplicates import duplicate_rows
-from orderlens.plans import audit, business, cleaning, kpis, reports
+from orderlens.plans import audit, business, cleaning, kpis, labels, reports
 from orderlens.plans.cleaning import clean_build_for
+from orderlens.session import stage
 from orderlens.sources.tables import order_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -111,3 +112,14 @@ def test_regional_report_shuffles_each_line_once(spark, small_dir):
 def test_orders_in_conflict_are_found_without_grouping_all_texts(spark, small_dir):
     for fn in (audit.order_geo_conflicts, audit.order_customer_conflicts):
         assert re.search(r"BroadcastHashJoin \[_key", plan_of(fn(spark, small_dir)))
+
+
+def test_label_joins_do_not_shuffle_the_lines(spark, small_dir):
+    raw, columns = order_rows(spark, small_dir), list(audit.LABEL_COLUMNS.values())
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(labels.standardised(raw, stage(labels.label_map(raw, columns), "labels"), columns))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
